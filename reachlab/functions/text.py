@@ -31,9 +31,17 @@ SECTOR_REPLACEMENTS = [
 FOUR_YEAR_SECTORS = ["pub4y", "privnonprofit4y"]
 
 
+# Characters treated as white space at the ends of fields: ASCII controls
+# \t \n \v \f \r, the separators \x1c-\x1f, space, NEL, no-break space and
+# the Unicode space separators.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip(col) -> Column:
-    """Trim white space (spaces, tabs, carriage returns, Unicode spaces) at both ends."""
-    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
+    """Trim white space at both ends (the characters of WHITESPACE)."""
+    return F.btrim(_c(col), F.lit(WHITESPACE))
 
 
 def normalize_code(col) -> Column:

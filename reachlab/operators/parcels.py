@@ -117,17 +117,25 @@ def size_rule_drops(max_area: float = MAX_AREA, exempt: str = MULTIFAMILY_PREFIX
     return F.coalesce((F.col("area") > max_area) & ~F.col("use_code").startswith(exempt), F.lit(False))
 
 
+def geohashed_shapes(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Active counties' shapes with tax id, roll flag and bounding-box geohash."""
+    return keyed_shapes(parcel_shapes, sources).withColumn("geohash", G.bbox_geohash("coords"))
+
+
 def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFrame,
-                  max_area: float = MAX_AREA, exempt: str = MULTIFAMILY_PREFIX) -> tuple[DataFrame, DataFrame]:
+                  max_area: float = MAX_AREA, exempt: str = MULTIFAMILY_PREFIX,
+                  shapes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Residential parcels with ids, duplicates and oversized parcels removed.
 
     Returns (parcels, audit). A duplicate group is rows of equal non-NULL
     tax_id and geohash; one row survives (the lowest feature_id, with the
     first roll record of its account). Rows lacking a key all survive.
     parcel_id is the feature_id, or a negative id for the rare extra rows of
-    a key-less shape with several roll records.
+    a key-less shape with several roll records. `shapes` may pass a stored
+    `geohashed_shapes` table, which three branches below read.
     """
-    shapes = keyed_shapes(parcel_shapes, sources).withColumn("geohash", G.bbox_geohash("coords"))
+    if shapes is None:
+        shapes = geohashed_shapes(parcel_shapes, sources)
     roll_shapes = shapes.where(F.col("has_roll") & F.col("tax_id").isNotNull())
     keyed = F.col("geohash").isNotNull()
 
@@ -188,8 +196,8 @@ def assign_tracts(points: DataFrame, tracts: DataFrame, key: str = "feature_id",
     return points.select(key).join(hits, key, "left")
 
 
-def apportion_parcels(cleaned: DataFrame, tract_shapes: DataFrame,
-                      cell: float | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def apportion_parcels(cleaned: DataFrame, tract_shapes: DataFrame, cell: float | None = None,
+                      stage=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Screen, locate and apportion cleaned parcels.
 
     Returns (apportioned, quarantined, tract_area). apportioned: parcel_id,
@@ -197,12 +205,17 @@ def apportion_parcels(cleaned: DataFrame, tract_shapes: DataFrame,
     the parcel's whole area over the residential area of its tract (parcels
     are not clipped). quarantined: parcel_id, feature_id, src, reason.
     tract_area: tract, residential_area, n_parcels for tracts with parcels.
+    `stage(name, df)` may store an intermediate table and return it read
+    back; the screened shapes are stored so the geometry work runs once.
     """
     keys = ["parcel_id", "feature_id", "src", "use_code", "area"]
     screened = GO.screen_geometry(cleaned, keys=keys)
+    screened = GO.locate(screened).select(*keys, "status", "reason", "ctr_x", "ctr_y")
+    if stage is not None:
+        screened = stage("parcels_screened", screened)
     quarantined = screened.where(F.col("status") == "quarantined").select(
         "parcel_id", "feature_id", "src", "reason")
-    located = GO.locate(screened.where(F.col("status") == "ok")).drop("coords", "status", "reason")
+    located = screened.where(F.col("status") == "ok").drop("status", "reason")
     tracts = assign_tracts(located, tract_shapes, key="parcel_id", cell=cell)
     placed = located.join(tracts, "parcel_id")
     tract_area = (placed.where(F.col("tract").isNotNull()).groupBy("tract")

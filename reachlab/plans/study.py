@@ -71,7 +71,7 @@ class Study:
 
     @cached_property
     def records(self) -> DataFrame:
-        return rolls.roll_records(self.raw("roll_lines"), self.sources)
+        return self.stage("roll_records", rolls.roll_records(self.raw("roll_lines"), self.sources), ["src"])
 
     @cached_property
     def tract_stats(self) -> DataFrame:
@@ -84,7 +84,8 @@ class Study:
     # ---------------------------------------------------------- parcels --
     @cached_property
     def cleaned_and_audit(self) -> tuple[DataFrame, DataFrame]:
-        kept, audit = P.clean_parcels(self.raw("parcel_shapes"), self.records, self.sources)
+        shapes = self.stage("shapes_keyed", P.geohashed_shapes(self.raw("parcel_shapes"), self.sources))
+        kept, audit = P.clean_parcels(self.raw("parcel_shapes"), self.records, self.sources, shapes=shapes)
         return self.stage("parcels_clean", kept, ["src"]), audit
 
     @property
@@ -93,7 +94,7 @@ class Study:
 
     @cached_property
     def apportion(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        app, quarantined, tract_area = P.apportion_parcels(self.cleaned, self.tract_polygons)
+        app, quarantined, tract_area = P.apportion_parcels(self.cleaned, self.tract_polygons, stage=self.stage)
         app = self.stage("parcels_apportioned", app)
         return app, quarantined, tract_area
 

@@ -84,8 +84,8 @@ def parse_catchment_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def read_catchment_dir(spark: SparkSession, root: str) -> DataFrame:
     """(path, body) of every `*.geojson` file below root; path is provider/file."""
-    df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-          .option("pathGlobFilter", "*.geojson").text(root.rstrip("/")))
+    df = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.geojson")
+          .text(root.rstrip("/"), wholetext=True))
     return df.select(F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1).alias("path"),
                      F.col("value").alias("body"))
 

@@ -34,7 +34,8 @@ CSV_COLUMN_PAIRS = [
     ("QuickRefID", "StateCode"),
     ("ACCOUNT_NUM", "V_LAND_SPTD_CDX"),
 ]
-CSV_MAX_FIELDS = 64
+# A comma outside double quotes: an even number of quotes follows it.
+CSV_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 # Fixed-width rolls: 1-based (start, length) of the id and the use code.
 FIXED_LAYOUTS = {
@@ -79,9 +80,11 @@ def read_roll_delimited(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _csv_fields(col) -> F.Column:
-    schema = ", ".join(f"c{i} string" for i in range(CSV_MAX_FIELDS))
-    parsed = F.from_csv(col, schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(CSV_MAX_FIELDS)])
+    """Fields of a CSV line: commas inside quotes do not split; a quoted
+    field loses its quotes and a doubled quote becomes one."""
+    quoted = r'^\s*"(.*)"\s*$'
+    return F.transform(F.split(col, CSV_SEPARATOR, -1), lambda f: F.when(
+        f.rlike(quoted), F.replace(F.regexp_extract(f, quoted, 1), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def read_roll_csv(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:

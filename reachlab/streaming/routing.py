@@ -36,7 +36,7 @@ def best_response_stream(responses: DataFrame) -> DataFrame:
 def run_routing_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Process every response file now in the landing folder, then stop."""
-    reader = spark.readStream.schema(RESPONSE_SCHEMA)
+    reader = spark.readStream.schema(RESPONSE_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     best = best_response_stream(reader.parquet(landing_dir))
