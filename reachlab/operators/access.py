@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reachlab.functions.text import FOUR_YEAR_SECTORS
 from reachlab.operators.spatial_join import choose_cell_size, locate_points
+from reachlab.session import spread
 from reachlab.sources.catchments import ANALYSIS_MINUTES, MODE_PROVIDERS
 
 CAMPUS_TYPES = ["all", "main", "branch"]
@@ -77,7 +78,7 @@ def reach_pairs(parcels: DataFrame, polygons: DataFrame, carry: list[str] | None
     Output: parcel_id, carried parcel columns, catchment key, inside, boundary.
     """
     carry = carry or []
-    pts = parcels.where(F.col("ctr_x").isNotNull()).select("parcel_id", *carry, "ctr_x", "ctr_y")
+    pts = spread(parcels.where(F.col("ctr_x").isNotNull()).select("parcel_id", *carry, "ctr_x", "ctr_y"))
     if cell is None:
         cell = choose_cell_size(polygons)
     return locate_points(pts, polygons, ["parcel_id", *carry], CATCHMENT_KEY, cell=cell)

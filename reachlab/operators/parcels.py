@@ -19,6 +19,7 @@ from reachlab.functions import geometry as G
 from reachlab.functions.text import digits_id, is_residential, normalize_code
 from reachlab.operators import geometry as GO
 from reachlab.operators.spatial_join import choose_cell_size, locate_points
+from reachlab.session import spread
 from reachlab.sources.config import DEFAULT_ID_WIDTH
 
 # Size rule: parcels above this many square degrees (about 0.32 km2 at 30N)
@@ -119,7 +120,7 @@ def size_rule_drops(max_area: float = MAX_AREA, exempt: str = MULTIFAMILY_PREFIX
 
 def geohashed_shapes(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame:
     """Active counties' shapes with tax id, roll flag and bounding-box geohash."""
-    return keyed_shapes(parcel_shapes, sources).withColumn("geohash", G.bbox_geohash("coords"))
+    return spread(keyed_shapes(parcel_shapes, sources)).withColumn("geohash", G.bbox_geohash("coords"))
 
 
 def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFrame,
@@ -209,7 +210,7 @@ def apportion_parcels(cleaned: DataFrame, tract_shapes: DataFrame, cell: float |
     back; the screened shapes are stored so the geometry work runs once.
     """
     keys = ["parcel_id", "feature_id", "src", "use_code", "area"]
-    screened = GO.screen_geometry(cleaned, keys=keys)
+    screened = GO.screen_geometry(spread(cleaned), keys=keys)
     screened = GO.locate(screened).select(*keys, "status", "reason", "ctr_x", "ctr_y")
     if stage is not None:
         screened = stage("parcels_screened", screened)

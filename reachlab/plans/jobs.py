@@ -17,7 +17,7 @@ from reachlab.operators import parcels as P
 from reachlab.operators import reports as R
 from reachlab.operators.quality import profile_field_offsets as _profile_offsets
 from reachlab.plans.study import Study
-from reachlab.session import run_dir
+from reachlab.session import run_dir, spread
 from reachlab.sources import catchments as C
 from reachlab.sources import reports as RF
 from reachlab.sources import rolls
@@ -31,6 +31,11 @@ def _raw(spark, base, name):
     return read_table(spark, base, name)
 
 
+def _shapes(spark, base):
+    """Parcel shapes, spread over all cores for the row-local geometry work."""
+    return spread(read_table(spark, base, "parcel_shapes"))
+
+
 def _sources(spark, base):
     return _read_sources(_raw(spark, base, "county_sources"))
 
@@ -41,7 +46,7 @@ def _save(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str]
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # ------------------------------------------------------------ sources ----
@@ -160,39 +165,39 @@ def read_polygon_layers(spark: SparkSession, base: str) -> DataFrame:
 
 def standardize_geometry(spark: SparkSession, base: str) -> DataFrame:
     """Parcel shapes as closed multipolygons with bounding boxes."""
-    return GO.standardize_geometry(_raw(spark, base, "parcel_shapes"))
+    return GO.standardize_geometry(_shapes(spark, base))
 
 
 def measure_parcels(spark: SparkSession, base: str) -> DataFrame:
     """Planar parcel area in square degrees."""
-    return GO.measure_parcels(_raw(spark, base, "parcel_shapes"))
+    return GO.measure_parcels(_shapes(spark, base))
 
 
 def screen_geometry(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned parcel shapes with set-aside reasons; set-aside rows stored."""
-    screened = _save(spark, "screened_shapes", GO.screen_geometry(_raw(spark, base, "parcel_shapes")))
+    screened = _save(spark, "screened_shapes", GO.screen_geometry(_shapes(spark, base)))
     _save(spark, "quarantined_shapes", screened.where(F.col("status") == "quarantined").drop("coords"))
     return screened
 
 
 def geometry_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per county and reason, shapes set aside by screening."""
-    return GO.quarantine_summary(GO.screen_geometry(_raw(spark, base, "parcel_shapes")))
+    return GO.quarantine_summary(GO.screen_geometry(_shapes(spark, base)))
 
 
 def locate_parcels(spark: SparkSession, base: str) -> DataFrame:
     """Area-weighted centre of every screened parcel shape."""
-    return GO.locate_parcels(GO.screen_geometry(_raw(spark, base, "parcel_shapes")))
+    return GO.locate_parcels(GO.screen_geometry(_shapes(spark, base)))
 
 
 def geohash_parcels(spark: SparkSession, base: str) -> DataFrame:
     """Geohash of each parcel's bounding box."""
-    return GO.geohash_parcels(_raw(spark, base, "parcel_shapes"))
+    return GO.geohash_parcels(_shapes(spark, base))
 
 
 def assign_tracts(spark: SparkSession, base: str) -> DataFrame:
     """The tract covering each screened parcel shape's centre."""
-    located = GO.locate_parcels(GO.screen_geometry(_raw(spark, base, "parcel_shapes")))
+    located = GO.locate_parcels(GO.screen_geometry(_shapes(spark, base)))
     return P.assign_tracts(located, _raw(spark, base, "tract_shapes"), key="feature_id")
 
 

@@ -67,3 +67,16 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the shared folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """Spread CPU-heavy row-local work over every core.
+
+    Large inputs already arrive in many splits and are returned unchanged;
+    a frame with fewer partitions than the default parallelism (a small
+    file read as one split) is redistributed round-robin first.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
