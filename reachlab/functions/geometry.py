@@ -234,13 +234,19 @@ def screen_reason(clean_shape) -> Column:
 # -------------------------------------------------------------- geohash ----
 
 def _quantize(v: Column, lo: float, hi: float, nbits: int) -> Column:
-    """Cell index of v among 2**nbits equal cells of [lo, hi].
+    """Cell index of v among 2**nbits cells of [lo, hi], by interval bisection
+    in double precision exactly as the standard encoder does it (a value on a
+    midpoint goes to the lower half), folded into a bigint."""
+    init = F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi"), F.lit(0).cast("bigint").alias("q"))
 
-    Equals interval bisection where a value on a midpoint goes to the lower
-    half: ceil(t * 2**n) - 1, clamped.
-    """
-    t = (v - lo) / (hi - lo) * float(2 ** nbits)
-    return F.least(F.greatest(F.ceil(t) - 1, F.lit(0)), F.lit(2 ** nbits - 1)).cast("bigint")
+    def step(acc, _):
+        mid = (acc["lo"] + acc["hi"]) / 2.0
+        up = v > mid
+        return F.struct(F.when(up, mid).otherwise(acc["lo"]).alias("lo"),
+                        F.when(up, acc["hi"]).otherwise(mid).alias("hi"),
+                        (acc["q"] * 2 + F.when(up, 1).otherwise(0)).alias("q"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(nbits)), init, step)["q"]
 
 
 def _spread(v: Column) -> Column:
@@ -281,9 +287,10 @@ def _geohash_chars(qx: Column, qy: Column, precision: int) -> Column:
 
 def geohash(lon: Column, lat: Column, precision: int = 20) -> Column:
     """Standard geohash of a point: bits interleaved starting with longitude."""
-    qx = _quantize(lon, -180.0, 180.0, (precision * 5 + 1) // 2)
-    qy = _quantize(lat, -90.0, 90.0, precision * 5 // 2)
-    return F.when(lon.isNotNull() & lat.isNotNull(), _geohash_chars(qx, qy, precision))
+    q = F.struct(_quantize(lon, -180.0, 180.0, (precision * 5 + 1) // 2).alias("x"),
+                 _quantize(lat, -90.0, 90.0, precision * 5 // 2).alias("y"))
+    return F.when(lon.isNotNull() & lat.isNotNull(),
+                  let(q, lambda v: _geohash_chars(v["x"], v["y"], precision)))
 
 
 def _bit_length(v: Column) -> Column:
@@ -298,15 +305,18 @@ def bbox_geohash(shape, precision: int = 20) -> Column:
     nx, ny = (precision * 5 + 1) // 2, precision * 5 // 2
 
     def body(b):
-        x0 = _quantize(b["xmin"], -180.0, 180.0, nx)
-        y0 = _quantize(b["ymin"], -90.0, 90.0, ny)
-        x1 = _quantize(b["xmax"], -180.0, 180.0, nx)
-        y1 = _quantize(b["ymax"], -90.0, 90.0, ny)
-        same_x = F.lit(nx) - _bit_length(x0.bitwiseXOR(x1))
-        same_y = F.lit(ny) - _bit_length(y0.bitwiseXOR(y1))
-        common_bits = F.least(same_x * 2, same_y * 2 + 1, F.lit(precision * 5))
-        nchars = F.floor(common_bits / 5).cast("int")
-        return F.when(b["xmin"].isNotNull(), F.substring(_geohash_chars(x0, y0, precision), F.lit(1), nchars))
+        q = F.struct(_quantize(b["xmin"], -180.0, 180.0, nx).alias("x0"),
+                     _quantize(b["ymin"], -90.0, 90.0, ny).alias("y0"),
+                     _quantize(b["xmax"], -180.0, 180.0, nx).alias("x1"),
+                     _quantize(b["ymax"], -90.0, 90.0, ny).alias("y1"))
+
+        def chars(v):
+            same_x = F.lit(nx) - _bit_length(v["x0"].bitwiseXOR(v["x1"]))
+            same_y = F.lit(ny) - _bit_length(v["y0"].bitwiseXOR(v["y1"]))
+            common_bits = F.least(same_x * 2, same_y * 2 + 1, F.lit(precision * 5))
+            nchars = F.floor(common_bits / 5).cast("int")
+            return F.substring(_geohash_chars(v["x0"], v["y0"], precision), F.lit(1), nchars)
+        return F.when(b["xmin"].isNotNull(), let(q, chars))
 
     bb = bbox(shape)
     return let(F.struct(bb["xmin"].alias("xmin"), bb["ymin"].alias("ymin"),
