@@ -149,3 +149,33 @@ def access_summary(parcels: DataFrame, hits: DataFrame, domain: DataFrame) -> Da
                     (F.col("n_all") - F.coalesce("n_cov", F.lit(0))).alias("n"))
             .where(F.col("n") > 0))
     return covered.unionByName(zero)
+
+
+_FACILITY_GROUPS_SQL = """
+f AS (SELECT unitid_ipeds, opeid8, replace(replace(replace(replace(replace(replace(replace(lower(sector), 'private', 'priv'), 'public', 'pub'), '2-year', '2y'), '4-year', '4y'), 'not-for-profit', 'nonprofit'), 'for-profit', 'forprofit'), ' ', '') AS sc, lower(campus_type) AS ct FROM campuses),
+s AS (SELECT unitid_ipeds, opeid8, ct, 'all' AS sector_group FROM f
+      UNION ALL SELECT unitid_ipeds, opeid8, ct, sc FROM f WHERE sc IS NOT NULL
+      UNION ALL SELECT unitid_ipeds, opeid8, ct, '4yr' FROM f WHERE sc IN ('pub4y', 'privnonprofit4y'))
+"""
+
+# Reference SQL (DuckDB) for campus tags.
+SCENARIO_TAGS_SQL = "WITH " + _FACILITY_GROUPS_SQL + """
+SELECT unitid_ipeds, opeid8, sector_group, 'all' AS type_group FROM s
+UNION ALL
+SELECT unitid_ipeds, opeid8, sector_group, ct AS type_group FROM s WHERE ct IN ('main', 'branch')
+"""
+
+# Reference SQL (DuckDB) for the scenario domain with campus counts.
+SCENARIO_DOMAIN_SQL = "WITH " + _FACILITY_GROUPS_SQL + """,
+g AS (SELECT DISTINCT sc AS sector FROM f WHERE sc IS NOT NULL UNION SELECT 'all' UNION SELECT '4yr'),
+t AS (SELECT * FROM (VALUES ('all'), ('main'), ('branch')) v(campus_type)),
+m AS (SELECT * FROM (VALUES ('walk', 'otp'), ('transit', 'otp'), ('drive', 'mapbox')) v(mode, provider)),
+mi AS (SELECT * FROM (VALUES (30), (45), (60)) v(minutes)),
+n AS (SELECT sector_group, type_group, count(*) AS k FROM (
+        SELECT sector_group, 'all' AS type_group FROM s
+        UNION ALL SELECT sector_group, ct FROM s WHERE ct IN ('main', 'branch')) GROUP BY ALL)
+SELECT g.sector, t.campus_type, m.mode, m.provider, CAST(mi.minutes AS INTEGER) AS minutes,
+       coalesce(n.k, 0) AS campuses_in_scenario
+FROM g CROSS JOIN t CROSS JOIN m CROSS JOIN mi
+LEFT JOIN n ON n.sector_group = g.sector AND n.type_group = t.campus_type
+"""

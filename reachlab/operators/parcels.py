@@ -246,3 +246,31 @@ def allocate_stats(apportioned: DataFrame, tract_stats: DataFrame) -> DataFrame:
             .join(stats, "tract", "left")
             .select("parcel_id", "tract", *[(F.col("tract_pct") * F.col(f"demog_pop_18_to_64_{g}")).alias(f"pop_{g}")
                                             for g in POP_GROUPS]))
+
+
+# Reference SQL (DuckDB) for padded and cut account ids.
+TAX_IDS_SQL = """
+WITH w AS (SELECT county,
+                  coalesce(TRY_CAST(json_extract_string(conf, '$.shp.id_pad') AS INTEGER), 20) AS width
+           FROM county_sources),
+     p AS (SELECT feature_id, src, regexp_replace(parcel_ref, '[^0-9]', '', 'g') AS d FROM parcel_shapes)
+SELECT p.feature_id, p.src,
+       CASE WHEN d IS NULL OR length(d) = 0 THEN NULL
+            WHEN length(d) < coalesce(width, 20) THEN lpad(d, coalesce(width, 20), '0') ELSE d END AS tax_id,
+       CASE WHEN d IS NULL OR length(d) = 0 THEN NULL
+            WHEN length(d) < coalesce(width, 20) THEN lpad(d, coalesce(width, 20), '0')
+            ELSE substr(d, 1, coalesce(width, 20)) END AS tax_id_cut
+FROM p LEFT JOIN w ON p.src = w.county
+"""
+
+# Reference SQL (DuckDB) for the three residential rules on parcels' own codes.
+RESIDENTIAL_RULES_SQL = """
+WITH c AS (SELECT feature_id, upper(regexp_replace(land_use, '^\\s+|\\s+$', '', 'g')) AS code
+           FROM parcel_shapes WHERE land_use IS NOT NULL)
+SELECT feature_id, code,
+       coalesce(length(code) > 0 AND (code LIKE 'A%' OR code LIKE 'B%' OR code IN ('F1M', 'M1', 'M3')), false)
+           AS default_rule,
+       coalesce(length(code) > 0 AND (code LIKE 'A%' OR code LIKE 'B%' OR code LIKE 'M%'), false) AS abm_rule,
+       coalesce(length(code) > 0 AND (code LIKE 'A%' OR code LIKE 'B%'), false) AS no_roll_rule
+FROM c
+"""

@@ -103,3 +103,20 @@ def institution_reach_report(parcels: DataFrame, pairs: DataFrame, facilities: D
                               F.lit(99999).alias("time"),
                               *[F.col(f"total_{g}").alias(f"demog_pop_18_to_64_{g}") for g in POP_GROUPS])
     return per_system.unionByName(total_row)
+
+
+# Reference SQL (DuckDB) for the metro-area population totals.
+REGION_TOTALS_SQL = """
+WITH s AS (SELECT CASE WHEN strpos(geo_id, 'US') > 0 THEN regexp_extract(geo_id, '^.*US(.*)$', 1)
+                       ELSE geo_id END AS tract, *
+           FROM tract_survey),
+     t AS (SELECT geoid AS tract, statefp || countyfp AS county_fips FROM tract_shapes),
+     r AS (SELECT DISTINCT json_extract_string(conf, '$.fips') AS fips FROM county_sources
+           WHERE CAST(json_extract_string(conf, '$.msa') AS BOOLEAN))
+SELECT sum(TRY_CAST(trim(s.demog_pop_18_to_64_latinx) AS DOUBLE)) AS total_latinx,
+       sum(TRY_CAST(trim(s.demog_pop_18_to_64_white) AS DOUBLE)) AS total_white,
+       sum(TRY_CAST(trim(s.demog_pop_18_to_64_black) AS DOUBLE)) AS total_black,
+       sum(TRY_CAST(trim(s.demog_pop_18_to_64_all) AS DOUBLE)) AS total_all
+FROM t JOIN s ON s.tract = t.tract
+WHERE t.county_fips IN (SELECT fips FROM r)
+"""

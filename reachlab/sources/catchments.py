@@ -211,3 +211,19 @@ def pending_catchments(facilities: DataFrame, existing_paths: DataFrame,
         ~F.col("provider").isin(UNTIMED_PROVIDERS)))
     return (wanted.join(existing_paths.select("path").distinct(), "path", "left_anti")
             .select("unitid_ipeds", "opeid8", "provider", "mode", F.col("minutes").cast("int")))
+
+
+# Reference SQL (DuckDB) for combinations with no stored file.
+PENDING_CATCHMENTS_SQL = """
+WITH c AS (SELECT DISTINCT unitid_ipeds, opeid8 FROM campuses),
+s AS (SELECT 'otp' AS provider, m.mode, r.range AS minutes
+      FROM (VALUES ('walk'), ('transit')) m(mode), range(15, 121, 15) r
+      UNION ALL SELECT 'mapbox', 'drive', r.range FROM range(15, 61, 15) r
+      UNION ALL SELECT 'bing', m.mode, 30 FROM (VALUES ('drive'), ('walk')) m(mode)
+      UNION ALL SELECT 'traveltime', m.mode, 30 FROM (VALUES ('drive'), ('transit'), ('walk')) m(mode))
+SELECT c.unitid_ipeds, c.opeid8, s.provider, s.mode, CAST(s.minutes AS INTEGER) AS minutes
+FROM c CROSS JOIN s
+WHERE s.provider || '/' || c.unitid_ipeds || '-' || c.opeid8 || '-' || s.mode
+      || CASE WHEN s.provider IN ('bing', 'traveltime') THEN '' ELSE '-' || s.minutes END || '.geojson'
+      NOT IN (SELECT path FROM catchment_files)
+"""

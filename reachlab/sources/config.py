@@ -35,3 +35,21 @@ def read_sources(county_sources: DataFrame) -> DataFrame:
                            F.split(F.trim(F.col("c.bldg.py_args")), " +")).alias("roll_files"),
                     F.col("c.residential_rule").alias("residential_rule"),
                     F.col("c.bldg").isNotNull().alias("has_roll")))
+
+
+# Reference SQL (DuckDB) for the typed county configuration.
+COUNTY_SOURCES_SQL = """
+SELECT county,
+       CAST(json_extract_string(conf, '$.active') AS BOOLEAN) AS active,
+       CAST(json_extract_string(conf, '$.msa') AS BOOLEAN) AS msa,
+       json_extract_string(conf, '$.fips') AS fips,
+       json_extract_string(conf, '$.shp.id_field') AS id_field,
+       TRY_CAST(json_extract_string(conf, '$.shp.id_pad') AS INTEGER) AS id_pad,
+       json_extract_string(conf, '$.shp.use_code_field') AS use_code_field,
+       json_extract_string(conf, '$.bldg.layout') AS layout,
+       CASE WHEN json_extract(conf, '$.bldg') IS NOT NULL
+            THEN regexp_split_to_array(trim(json_extract_string(conf, '$.bldg.py_args')), ' +') END AS roll_files,
+       json_extract_string(conf, '$.residential_rule') AS residential_rule,
+       json_extract(conf, '$.bldg') IS NOT NULL AS has_roll
+FROM county_sources
+"""

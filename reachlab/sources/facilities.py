@@ -24,3 +24,15 @@ def load_facilities(campuses: DataFrame) -> DataFrame:
         F.when(has_point, F.col("Longitude")).alias("lon"),
         F.when(has_point, F.col("Latitude")).alias("lat"),
         F.substring("zip", 1, 5).alias("zip5"))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the typed facility table.
+FACILITIES_SQL = """
+SELECT unitid_ipeds, opeid8, Name AS name,
+       replace(replace(replace(replace(replace(replace(replace(lower(sector), 'private', 'priv'), 'public', 'pub'), '2-year', '2y'), '4-year', '4y'), 'not-for-profit', 'nonprofit'), 'for-profit', 'forprofit'), ' ', '') AS sector_code,
+       lower(campus_type) AS campus_type,
+       CASE WHEN Longitude IS NOT NULL AND Latitude IS NOT NULL THEN Longitude END AS lon,
+       CASE WHEN Longitude IS NOT NULL AND Latitude IS NOT NULL THEN Latitude END AS lat,
+       substr(zip, 1, 5) AS zip5
+FROM campuses
+"""

@@ -68,3 +68,14 @@ def load_tract_stats(tract_survey: DataFrame, tract_shapes: DataFrame, check: bo
         if dups:
             raise DuplicateTractError(f"repeated survey tract ids: {[r['tract'] for r in dups]}")
     return attach_tract_stats(tract_shapes, clean_survey(tract_survey))
+
+
+# Reference SQL (DuckDB) for repeated survey tract ids.
+REPEATED_TRACT_IDS_SQL = """
+SELECT tract, count(*) AS n
+FROM (SELECT CASE WHEN strpos(geo_id, 'US') > 0 THEN regexp_extract(geo_id, '^.*US(.*)$', 1)
+                  ELSE geo_id END AS tract
+      FROM tract_survey)
+GROUP BY tract
+HAVING count(*) > 1
+"""

@@ -1,0 +1,99 @@
+"""End-to-end properties of the study on the small raw tables."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from reachlab.operators import access as A
+from reachlab.operators import reports as R
+from reachlab.plans import jobs
+from reachlab.plans.study import Study
+from reachlab.session import run_dir
+from reachlab.sources import reports as RF
+
+
+@pytest.fixture(scope="module")
+def study(spark, sf_small):
+    return Study(spark, sf_small)
+
+
+def test_tract_pct_sums_to_one(study):
+    sums = (study.apportioned.where(F.col("tract").isNotNull()).groupBy("tract")
+            .agg(F.sum("tract_pct").alias("s")).collect())
+    assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_count_reachable_equals_all_all_scenario(study):
+    counts = A.count_reachable(study.apportioned, study.pairs(), study.facilities)
+    access = A.parcel_access_counts(study.apportioned, study.hits, study.domain).where(
+        (F.col("sector") == "all") & (F.col("campus_type") == "all")).drop("sector", "campus_type")
+    assert counts.exceptAll(access.select(*counts.columns)).count() == 0
+    assert access.select(*counts.columns).exceptAll(counts).count() == 0
+    assert counts.count() == 9 * study.apportioned.count()
+
+
+def test_main_plus_branch_never_exceeds_all(study):
+    acc = A.parcel_access_counts(study.apportioned, study.hits, study.domain)
+    wide = (acc.groupBy("parcel_id", "sector", "mode", "minutes")
+            .pivot("campus_type", ["all", "main", "branch"]).agg(F.first("institution_count")))
+    assert wide.where(F.col("main") + F.col("branch") > F.col("all")).count() == 0
+
+
+def test_within_reach_is_counted(study):
+    inside = (study.pairs().where(F.col("inside") & ~F.col("boundary"))
+              .select("parcel_id", "mode", "minutes").distinct())
+    counts = A.count_reachable(study.apportioned, study.pairs(), study.facilities).where("institution_count > 0")
+    assert inside.join(counts, ["parcel_id", "mode", "minutes"], "left_anti").count() == 0
+
+
+def test_at_least_shares_never_rise(study):
+    acc = R.accumulate_at_least(study.population_by_access()).collect()
+    by = {}
+    for r in acc:
+        by.setdefault((r.sector, r.campus_type, r.mode, r.minutes), []).append((r.institution_count,
+                                                                             r.pct_pop_18_to_64_all))
+    for series in by.values():
+        vals = [v for _, v in sorted(series)]
+        assert all(a >= b - 1e-12 for a, b in zip(vals, vals[1:]))
+
+
+def test_reports_round_trip(spark, study):
+    pop = R.accumulate_at_least(study.population_by_access())
+    root = run_dir(spark, "test_reports")
+    described = RF.write_reports({"population": pop, "econ": study.poverty_by_access()}, None, root).collect()
+    back = RF.read_reports(spark, root)
+    assert back.exceptAll(pop).count() == 0 and pop.exceptAll(back).count() == 0
+    n_scen = study.domain.count()
+    assert len([d for d in described if d.family == "population"]) == n_scen
+    assert RF.check_report_growth(spark, root).where("size(missing) > 0").count() == 0
+    dup = RF.find_duplicate_reports(spark, root).collect()
+    assert all(r.same_as <= r.report for r in dup)
+
+
+def test_transit_share_laws(spark, sf_small):
+    rows = sorted(jobs.transit_30_reach_share(spark, sf_small).collect())
+    assert rows and rows[0].institution_count == 0
+    vals = [r.share_at_least for r in rows]
+    assert all(a >= b for a, b in zip(vals, vals[1:]))
+
+
+def test_streams_match_batch(spark, data_root):
+    from reachlab.sources import catchments as C
+    from reachlab.sources.tables import read_table
+    from reachlab.streaming import routing as SR
+    base = os.path.join(data_root, "sf0.001")
+    responses = read_table(spark, base, "routing_responses")
+    root = run_dir(spark, "test_stream")
+    ids = sorted(r.response_id for r in responses.select("response_id").collect())
+    cut = ids[len(ids) // 2]
+    # later-arriving half first, so late rows requested earlier must win afterwards
+    responses.where(F.col("response_id") > cut).write.parquet(f"{root}/landing/a")
+    SR.run_routing_stream(spark, f"{root}/landing", f"{root}/table", f"{root}/ckpt")
+    responses.where(F.col("response_id") <= cut).write.parquet(f"{root}/landing/b")
+    SR.run_routing_stream(spark, f"{root}/landing", f"{root}/table", f"{root}/ckpt")
+    SR.run_routing_stream(spark, f"{root}/landing", f"{root}/table", f"{root}/ckpt")
+    streamed = SR.read_catchment_table(spark, f"{root}/table")
+    batch = C.normalize_catchment_responses(responses)
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+    assert batch.select(*streamed.columns).exceptAll(streamed).count() == 0
