@@ -13,6 +13,8 @@ tiny parcels whose coordinates sit near (-97, 28).
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -297,30 +299,52 @@ def _bit_length(v: Column) -> Column:
     return F.when(v == 0, 0).otherwise(F.length(F.bin(v)))
 
 
+def _bisection_cells_udf(lo: float, hi: float, nbits: int):
+    """A vectorised Pandas UDF: bisection cell index of each value.
+
+    The same float64 bisection as `_quantize`, run over an Arrow batch with
+    numpy (IEEE arithmetic, so the results are identical); NULL stays NULL.
+    """
+    @F.pandas_udf("long")
+    def cells(v: pd.Series) -> pd.Series:
+        x = v.to_numpy(dtype="float64", na_value=np.nan)
+        a = np.full(x.shape, lo)
+        b = np.full(x.shape, hi)
+        q = np.zeros(x.shape, dtype="int64")
+        for _ in range(nbits):
+            mid = (a + b) / 2.0
+            up = x > mid
+            a = np.where(up, mid, a)
+            b = np.where(up, b, mid)
+            q = q * 2 + up
+        out = pd.Series(q)
+        out[np.isnan(x)] = None
+        return out.astype("Int64")
+
+    return cells
+
+
 def bbox_geohash(shape, precision: int = 20) -> Column:
     """Geohash of the smallest cell holding the shape's bounding box: the
     longest common prefix of the precision-character geohashes of its
     lower-left and upper-right corners (possibly empty); NULL for NULL or
-    empty shapes."""
-    nx, ny = (precision * 5 + 1) // 2, precision * 5 // 2
+    empty shapes.
 
-    def body(b):
-        q = F.struct(_quantize(b["xmin"], -180.0, 180.0, nx).alias("x0"),
-                     _quantize(b["ymin"], -90.0, 90.0, ny).alias("y0"),
-                     _quantize(b["xmax"], -180.0, 180.0, nx).alias("x1"),
-                     _quantize(b["ymax"], -90.0, 90.0, ny).alias("y1"))
-
-        def chars(v):
-            same_x = F.lit(nx) - _bit_length(v["x0"].bitwiseXOR(v["x1"]))
-            same_y = F.lit(ny) - _bit_length(v["y0"].bitwiseXOR(v["y1"]))
-            common_bits = F.least(same_x * 2, same_y * 2 + 1, F.lit(precision * 5))
-            nchars = F.floor(common_bits / 5).cast("int")
-            return F.substring(_geohash_chars(v["x0"], v["y0"], precision), F.lit(1), nchars)
-        return F.when(b["xmin"].isNotNull(), let(q, chars))
-
-    bb = bbox(shape)
-    return let(F.struct(bb["xmin"].alias("xmin"), bb["ymin"].alias("ymin"),
-                        bb["xmax"].alias("xmax"), bb["ymax"].alias("ymax")), body)
+    The corner cells come from a vectorised bisection over Arrow batches; the
+    interleaving and the common prefix are JVM expressions.
+    """
+    nx, ny = (precision * 5 + 1) // 2, precision * 5 // 2
+    b = bbox(shape)
+    lon_cells = _bisection_cells_udf(-180.0, 180.0, nx)
+    lat_cells = _bisection_cells_udf(-90.0, 90.0, ny)
+    q = F.struct(lon_cells(b["xmin"]).alias("x0"), lat_cells(b["ymin"]).alias("y0"),
+                 lon_cells(b["xmax"]).alias("x1"), lat_cells(b["ymax"]).alias("y1"))
+    same_x = F.lit(nx) - _bit_length(q["x0"].bitwiseXOR(q["x1"]))
+    same_y = F.lit(ny) - _bit_length(q["y0"].bitwiseXOR(q["y1"]))
+    common_bits = F.least(same_x * 2, same_y * 2 + 1, F.lit(precision * 5))
+    nchars = F.floor(common_bits / 5).cast("int")
+    return F.when(q["x0"].isNotNull(),
+                  F.substring(_geohash_chars(q["x0"], q["y0"], precision), F.lit(1), nchars))
 
 
 def common_prefix(a: Column, b: Column, max_len: int = 20) -> Column:

@@ -119,8 +119,9 @@ def size_rule_drops(max_area: float = MAX_AREA, exempt: str = MULTIFAMILY_PREFIX
 
 
 def geohashed_shapes(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame:
-    """Active counties' shapes with tax id, roll flag and bounding-box geohash."""
-    return spread(keyed_shapes(parcel_shapes, sources)).withColumn("geohash", G.bbox_geohash("coords"))
+    """Active counties' shapes with tax id, roll flag, bounding-box geohash and area."""
+    return (spread(keyed_shapes(parcel_shapes, sources))
+            .withColumns({"geohash": G.bbox_geohash("coords"), "area": G.area("coords")}))
 
 
 def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFrame,
@@ -151,7 +152,7 @@ def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFra
                   .join(records.select("src", "tax_id", "use_code", "units"), ["src", "tax_id"])
                   .withColumn("_multi", F.lit(True)))
     own = _own_code_rows(shapes).withColumn("_multi", F.lit(False))
-    cols = [*PARCEL_COLS, "geohash", "_multi"]
+    cols = [*PARCEL_COLS, "geohash", "area", "_multi"]
     rows = one_each.select(*cols).unionByName(every_pair.select(*cols)).unionByName(own.select(*cols))
 
     rows = rows.withColumn("_uid", F.when(F.col("_multi"), F.monotonically_increasing_id()))
@@ -161,12 +162,11 @@ def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFra
         F.struct(F.lit(None).cast("string").alias("t"), F.lit(None).cast("string").alias("g"),
                  F.col("feature_id").alias("f"), F.col("_uid").alias("u")))
     survivors = (rows.groupBy(group.alias("_g"))
-                 .agg(F.min(F.struct("feature_id", "_uid", "src", "tax_id", "use_code", "units", "coords"))
+                 .agg(F.min(F.struct("feature_id", "_uid", "src", "tax_id", "use_code", "units", "area", "coords"))
                       .alias("r"))
                  .select("r.*")
                  .withColumn("parcel_id", F.when(F.col("_uid").isNull(), F.col("feature_id"))
-                             .otherwise(-1 - F.col("_uid")))
-                 .withColumn("area", G.area("coords")))
+                             .otherwise(-1 - F.col("_uid"))))
     drops = size_rule_drops(max_area, exempt)
     audit = deletion_audit(survivors.withColumn("_dropped", drops))
     kept = survivors.where(~drops).select("parcel_id", "feature_id", "src", "tax_id", "use_code", "units",

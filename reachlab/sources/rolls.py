@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reachlab.functions.text import digits_id, is_residential, normalize_code, strip
 from reachlab.operators.asof import latest_before
+from reachlab.session import spread
 
 # Roll ids are padded to 13 digits.
 ROLL_ID_WIDTH = 13
@@ -54,7 +55,7 @@ OUT_COLS = ["src", "file_name", "line_no", "tax_id", "use_code", "units"]
 def _lines_of(roll_lines: DataFrame, sources: DataFrame, layouts: list[str]) -> DataFrame:
     cfg = sources.where(F.col("layout").isin(layouts)).select(F.col("county").alias("src"), "layout")
     # one row per county: a small dimension
-    return roll_lines.join(F.broadcast(cfg), "src")
+    return spread(roll_lines).join(F.broadcast(cfg), "src")
 
 
 def _record(df: DataFrame, id_col, code_col, units_col=None) -> DataFrame:
