@@ -41,10 +41,11 @@ def population_by_access(summary: DataFrame, tract_stats: DataFrame, totals: Dat
     measures = [f"demog_pop_18_to_64_{g}" for g in POP_GROUPS]
     sums = (_weighted(summary, tract_stats, measures, F.col("demog_pop_18_to_64_all") > 0)
             .groupBy(*KEY).agg(*[F.sum(F.col("w") * F.col(m)).alias(m) for m in measures]))
-    # totals is a global aggregate: exactly one row
-    return (sums.crossJoin(F.broadcast(totals))
-            .select(*KEY, *[F.try_divide(F.col(f"demog_pop_18_to_64_{g}"), F.col(f"total_{g}"))
-                    .alias(f"pct_pop_18_to_64_{g}") for g in POP_GROUPS]))
+    # the region totals are four numbers (a global aggregate): used as constants
+    t = totals.first()
+    return sums.select(*KEY, *[F.try_divide(F.col(f"demog_pop_18_to_64_{g}"),
+                                            F.lit(t[f"total_{g}"]).cast("double"))
+                               .alias(f"pct_pop_18_to_64_{g}") for g in POP_GROUPS])
 
 
 def accumulate_at_least(by_access: DataFrame) -> DataFrame:

@@ -97,3 +97,21 @@ def test_streams_match_batch(spark, data_root):
     batch = C.normalize_catchment_responses(responses)
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
     assert batch.select(*streamed.columns).exceptAll(streamed).count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_have_no_pairwise_joins(study):
+    for df in [study.pairs(), study.hits, A.count_reachable(study.apportioned, study.pairs(), study.facilities),
+               study.population_by_access(), study.poverty_by_access(), study.institution_reach(30)]:
+        plan = _plan(df)
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_filters_reach_the_scan(spark, sf_small):
+    from reachlab.sources.tables import read_table
+    plan = _plan(read_table(spark, sf_small, "roll_lines").where(F.col("src") == "braton").select("line"))
+    assert "PushedFilters: [IsNotNull(src), EqualTo(src,braton)]" in plan
+    assert "ReadSchema: struct<src:string,line:string>" in plan
