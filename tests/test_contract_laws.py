@@ -115,3 +115,39 @@ def test_filters_reach_the_scan(spark, sf_small):
     plan = _plan(read_table(spark, sf_small, "roll_lines").where(F.col("src") == "braton").select("line"))
     assert "PushedFilters: [IsNotNull(src), EqualTo(src,braton)]" in plan
     assert "ReadSchema: struct<src:string,line:string>" in plan
+
+
+def test_catchment_stream_upserts_and_resumes(spark, data_root):
+    import time as _time
+
+    from reachlab.sources.facilities import load_facilities
+    from reachlab.sources.files import write_named_files
+    from reachlab.sources.tables import read_table
+    from reachlab.streaming import catchments as SC
+    base = os.path.join(data_root, "sf0.001")
+    fac = load_facilities(read_table(spark, base, "campuses"))
+    files = read_table(spark, base, "catchment_files").where(F.col("path").startswith("otp/"))
+    paths = sorted(r.path for r in files.select("path").collect())
+    first, second = paths[: len(paths) // 2], paths[len(paths) // 2:]
+    root = run_dir(spark, "test_catchment_stream")
+    landing, table, ckpt = f"{root}/landing", f"{root}/table", f"{root}/ckpt"
+    write_named_files(files.where(F.col("path").isin(first)), "path", "body", landing)
+    SC.run_catchment_stream(spark, landing, fac, table, ckpt)
+    n1 = SC.read_catchment_table(spark, table).count()
+    # a newer copy of an already loaded file, under another root name but the same key,
+    # plus a file whose body is cut short (both made up for the test)
+    key_file = first[0]
+    body = files.where(F.col("path") == key_file).first().body
+    _time.sleep(1.1)
+    extra = spark.createDataFrame([(key_file, body.replace('"Feature"', '"Feature" ', 1)),
+                                   ("otp/1-2-walk-30.geojson", body[: len(body) // 2])], "path string, body string")
+    write_named_files(extra, "path", "body", f"{landing}/again")
+    write_named_files(files.where(F.col("path").isin(second)), "path", "body", landing)
+    SC.run_catchment_stream(spark, landing, fac, table, ckpt)
+    SC.run_catchment_stream(spark, landing, fac, table, ckpt)   # restart with nothing new
+    out = SC.read_catchment_table(spark, table)
+    keys = out.groupBy(*SC.KEY).count()
+    assert keys.where("count > 1").count() == 0
+    assert n1 > 0 and out.count() >= n1
+    rejected = spark.read.parquet(f"{table}_rejected").collect()
+    assert any(r.path == "otp/1-2-walk-30.geojson" for r in rejected)
