@@ -211,12 +211,14 @@ def ring_self_crosses(ring: Column, ox: Column, oy: Column) -> Column:
     return let(indexed, body)
 
 
-def screen_reason(clean_shape) -> Column:
+def screen_reason(clean_shape, max_edges: int | None = None) -> Column:
     """First reason a cleaned shape is set aside, or NULL when it is sound.
 
     'empty': NULL or no polygon. 'degenerate': a ring with fewer than three
     distinct vertices or zero area (a polygon with no ring counts here too).
     'self_crossing': two non-adjacent edges of one ring share a point.
+    With max_edges, rings with more edges are left to a separate test
+    (see operators.geometry.large_ring_crossings).
     """
     def body(s):
         def with_origin(o):
@@ -225,7 +227,10 @@ def screen_reason(clean_shape) -> Column:
             degenerate = (F.exists(s, lambda poly: F.size(poly) == 0)
                           | F.exists(rings, lambda r: (F.size(F.array_distinct(r)) < 3)
                                      | (_ring_moments(r, ox, oy)["a2"] == 0)))
-            crossing = F.exists(rings, lambda r: ring_self_crosses(r, ox, oy))
+            if max_edges is None:
+                crossing = F.exists(rings, lambda r: ring_self_crosses(r, ox, oy))
+            else:
+                crossing = F.exists(rings, lambda r: (F.size(r) <= max_edges + 1) & ring_self_crosses(r, ox, oy))
             return (F.when(s.isNull() | (F.size(s) == 0), F.lit("empty"))
                     .when(degenerate, F.lit("degenerate"))
                     .when(crossing, F.lit("self_crossing")))

@@ -116,3 +116,19 @@ def test_lambert_round_trip(spark):
     origin = proj.collect()[1]
     assert origin.x == pytest.approx(600000.0, abs=1e-3)
     assert origin.y == pytest.approx(4000000.0, abs=1e-3)
+
+
+def test_large_rings_use_the_grid_test(spark):
+    import math
+    n = 300
+    circle = [(math.cos(2 * math.pi * i / n) * 10, math.sin(2 * math.pi * i / n) * 10) for i in range(n)]
+    crossed = list(circle)
+    crossed[10], crossed[150] = crossed[150], crossed[10]            # two far vertices swapped
+    touching = circle[:200] + [circle[50]] + circle[200:]            # revisits a vertex
+    hole = [(x / 5, y / 5) for x, y in circle]
+    shapes = [[[circle]], [[crossed]], [[touching]], [[circle, hole]], [[[(0, 0), (2, 2), (2, 0), (0, 2)]]]]
+    df = shapes_df(spark, shapes)
+    grid = {r.feature_id: r.reason for r in GO.screen_geometry(df, keys=["feature_id"], max_edges=64).collect()}
+    in_row = {r.feature_id: r.reason for r in GO.screen_geometry(df, keys=["feature_id"], max_edges=10 ** 6).collect()}
+    assert grid == in_row
+    assert grid[0] is None and grid[1] == "self_crossing" and grid[2] == "self_crossing" and grid[3] is None
