@@ -19,8 +19,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHAPE_TYPE = "array<array<array<struct<x:double,y:double>>>>"
-RING_TYPE = "array<struct<x:double,y:double>>"
-EDGE_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 
 # Base-32 alphabet of the standard geohash.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
@@ -352,15 +350,6 @@ def bbox_geohash(shape, precision: int = 20) -> Column:
                   F.substring(_geohash_chars(q["x0"], q["y0"], precision), F.lit(1), nchars))
 
 
-def common_prefix(a: Column, b: Column, max_len: int = 20) -> Column:
-    """Longest common prefix of two strings of at most max_len characters."""
-    same = F.transform(F.sequence(F.lit(1), F.lit(max_len)),
-                       lambda i: F.substring(a, i, 1) == F.substring(b, i, 1))
-    stop = F.array_position(same, False)
-    n = F.when(stop == 0, F.least(F.length(a), F.length(b))).otherwise(stop - 1)
-    return F.substring(a, 1, n.cast("int"))
-
-
 # ----------------------------------------------------- point in polygon ----
 
 def point_position(px: Column, py: Column, edges: Column) -> dict[str, Column]:

@@ -22,10 +22,10 @@ and otherwise shuffles both sides on the cell, splitting dense cells.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlab.functions.geometry import _c, bbox, point_position, shape_edges
+from reachlab.functions.geometry import bbox, point_position, shape_edges
 
 # Relative slack when deciding that no edge touches a cell, so float rounding
 # in the cell arithmetic can only send a cell down the exact path.
@@ -106,7 +106,3 @@ def locate_points(points: DataFrame, polygons: DataFrame, point_cols: list[str],
             .withColumn("inside", F.col("interior") | (~F.col("boundary") & pos["inside"]))
             .where(F.col("inside") | F.col("boundary"))
             .select(*point_cols, *polygon_keys, "inside", "boundary"))
-
-
-def contains(pairs: DataFrame) -> Column:
-    return F.col("inside") & ~F.col("boundary")
