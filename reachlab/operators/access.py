@@ -112,18 +112,27 @@ def scenario_hits(pairs: DataFrame, facilities: DataFrame, carry: list[str] | No
             .agg(F.count(F.lit(1)).alias("institution_count")))
 
 
+def _scenario_key(cols) -> F.Column:
+    return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+
+
 def parcel_access_counts(parcels: DataFrame, hits: DataFrame, domain: DataFrame) -> DataFrame:
     """k for every parcel and every scenario, 0 included.
 
-    Parcels are exploded over the nine (mode, minutes) settings and then
-    equi-joined to the scenario domain on them.
+    Each parcel's hits are folded into one map of scenario -> k (at most one
+    entry per scenario) and joined at parcel grain; the parcel x scenario
+    grid is then expanded locally (nine settings, then the small scenario
+    domain joined on mode and minutes), so the full grid is never shuffled.
     """
-    settings = (parcels.select("parcel_id", F.explode(_settings()).alias("s"))
-                .select("parcel_id", "s.mode", F.col("s.minutes").cast("int").alias("minutes")))
-    grid = settings.join(domain.select(*SCENARIO), ["mode", "minutes"])
-    return (grid.join(hits.select("parcel_id", *SCENARIO, "institution_count"), ["parcel_id", *SCENARIO], "left")
-            .select("parcel_id", *SCENARIO,
-                    F.coalesce("institution_count", F.lit(0)).cast("bigint").alias("institution_count")))
+    per_parcel = (hits.groupBy("parcel_id")
+                  .agg(F.map_from_entries(F.collect_list(F.struct(_scenario_key(SCENARIO),
+                                                                  "institution_count"))).alias("_k")))
+    settings = (parcels.select("parcel_id").join(per_parcel, "parcel_id", "left")
+                .select("parcel_id", "_k", F.explode(_settings()).alias("s"))
+                .select("parcel_id", "_k", "s.mode", F.col("s.minutes").cast("int").alias("minutes")))
+    grid = settings.join(F.broadcast(domain.select(*SCENARIO)), ["mode", "minutes"])
+    return grid.select("parcel_id", *SCENARIO, F.coalesce(F.element_at("_k", _scenario_key(SCENARIO)), F.lit(0))
+                       .cast("bigint").alias("institution_count"))
 
 
 def access_summary(parcels: DataFrame, hits: DataFrame, domain: DataFrame) -> DataFrame:
