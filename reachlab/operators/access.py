@@ -89,17 +89,30 @@ def campus_multiplicity(facilities: DataFrame) -> DataFrame:
     return facilities.groupBy("unitid_ipeds", "opeid8").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def _scenario_key(cols) -> F.Column:
+    return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+
+
 def count_reachable(parcels: DataFrame, pairs: DataFrame, facilities: DataFrame,
                     modes: dict[str, str] | None = None, minutes: list[int] | None = None) -> DataFrame:
     """Per parcel, mode and minutes: campus rows whose catchment covers the
-    centre (boundary included); 0 when none."""
-    counts = (pairs.join(campus_multiplicity(facilities), ["unitid_ipeds", "opeid8"])
-              .groupBy("parcel_id", "mode", "minutes").agg(F.sum("n_rows").alias("institution_count")))
-    grid = (parcels.select("parcel_id", F.explode(_settings(modes, minutes)).alias("s"))
-            .select("parcel_id", "s.mode", F.col("s.minutes").cast("int").alias("minutes")))
-    return (grid.join(counts, ["parcel_id", "mode", "minutes"], "left")
+    centre (boundary included); 0 when none.
+
+    Counts are folded into one small map per parcel and joined at parcel
+    grain; the nine (mode, minutes) rows per parcel are expanded locally.
+    """
+    setting = ["mode", "minutes"]
+    counts = (pairs.join(F.broadcast(campus_multiplicity(facilities)), ["unitid_ipeds", "opeid8"])
+              .groupBy("parcel_id", *setting).agg(F.sum("n_rows").alias("institution_count"))
+              .groupBy("parcel_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct(_scenario_key(setting), "institution_count")))
+                   .alias("_k")))
+    return (parcels.select("parcel_id").join(counts, "parcel_id", "left")
+            .select("parcel_id", "_k", F.explode(_settings(modes, minutes)).alias("s"))
+            .select("parcel_id", "s.mode", F.col("s.minutes").cast("int").alias("minutes"), "_k")
             .select("parcel_id", "mode", "minutes",
-                    F.coalesce("institution_count", F.lit(0)).cast("bigint").alias("institution_count")))
+                    F.coalesce(F.element_at("_k", _scenario_key(setting)), F.lit(0)).cast("bigint")
+                    .alias("institution_count")))
 
 
 def scenario_hits(pairs: DataFrame, facilities: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -112,10 +125,6 @@ def scenario_hits(pairs: DataFrame, facilities: DataFrame, carry: list[str] | No
             .agg(F.count(F.lit(1)).alias("institution_count")))
 
 
-def _scenario_key(cols) -> F.Column:
-    return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-
-
 def parcel_access_counts(parcels: DataFrame, hits: DataFrame, domain: DataFrame) -> DataFrame:
     """k for every parcel and every scenario, 0 included.
 
