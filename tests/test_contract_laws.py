@@ -151,3 +151,20 @@ def test_catchment_stream_upserts_and_resumes(spark, data_root):
     assert n1 > 0 and out.count() >= n1
     rejected = spark.read.parquet(f"{table}_rejected").collect()
     assert any(r.path == "otp/1-2-walk-30.geojson" for r in rejected)
+
+
+def test_catchment_files_round_trip_exactly(spark, sf_small):
+    from reachlab.sources import catchments as C
+    from reachlab.sources.tables import read_table
+    best = C.normalize_catchment_responses(read_table(spark, sf_small, "routing_responses"))
+    root = run_dir(spark, "test_catchment_files")
+    written = C.write_catchments(best, root)
+    good, rejected = C.parse_catchment_files(C.read_catchment_dir(spark, root))
+    assert rejected.count() == 0 and len(written) == best.count()
+    cols = ["provider", "unitid_ipeds", "opeid8", "mode", "minutes", "coords"]
+    back = good.select(*cols)
+    assert back.exceptAll(best.select(*cols)).count() == 0
+    assert best.select(*cols).exceptAll(back).count() == 0
+    # rewriting replaces the files rather than adding to them
+    C.write_catchments(best, root)
+    assert C.read_catchment_dir(spark, root).count() == best.count()
