@@ -331,7 +331,7 @@ def accumulate_at_least(spark: SparkSession, base: str) -> DataFrame:
     """At-least-k population shares per scenario; population reports written."""
     s = Study(spark, base)
     acc = _save(spark, "population_at_least", R.accumulate_at_least(s.population_by_access()))
-    RF.write_reports({"population": acc}, None, run_dir(spark, "population_reports"))
+    RF.write_reports({"population": acc}, None, run_dir(spark, "population_reports"), s.domain)
     return acc
 
 
@@ -390,14 +390,14 @@ def write_reports(spark: SparkSession, base: str) -> DataFrame:
     """Write every report file and describe them."""
     s = Study(spark, base)
     families, reach = _all_reports(s)
-    return RF.write_reports(families, reach, run_dir(spark, "reports"))
+    return RF.write_reports(families, reach, run_dir(spark, "reports"), s.domain)
 
 
 def _written_reports(spark: SparkSession, base: str) -> str:
     s = Study(spark, base)
     families, reach = _all_reports(s)
     root = run_dir(spark, "reports")
-    RF.write_reports(families, reach, root)
+    RF.write_reports(families, reach, root, s.domain)
     return root
 
 

@@ -136,3 +136,20 @@ def test_access_summary_zero_rows(spark):
     got = sorted((r.sector, r.institution_count, r.n) for r in access_summary(parcels, hits, dom).collect())
     # the fully covered scenario has no k = 0 row; the campus-less one only k = 0
     assert got == [("all", 1, 1), ("all", 2, 1), ("x", 0, 2)]
+
+
+def test_every_scenario_gets_a_file(spark):
+    import os
+
+    from reachlab.session import run_dir
+    from reachlab.sources import reports as RF
+    scen = spark.createDataFrame([("all", "all", "walk", 30), ("x", "main", "walk", 30)],
+                                 "sector string, campus_type string, mode string, minutes int")
+    econ = spark.createDataFrame([("all", "all", "walk", 30, 0, 0.5)],
+                                 "sector string, campus_type string, mode string, minutes int, "
+                                 "institution_count long, povertylevel_50percent double")
+    root = run_dir(spark, "test_every_scenario")
+    got = {r.report: r.data_rows for r in RF.write_reports({"econ": econ}, None, root, scen).collect()}
+    assert got == {"econ_all_all_walk_30": 1, "econ_x_main_walk_30": 0}
+    with open(os.path.join(root.replace("file:", ""), "econ_x_main_walk_30.tsv")) as f:
+        assert f.read().rstrip("\n") == "institution_count\tpovertylevel_50percent"
