@@ -168,3 +168,30 @@ def test_catchment_files_round_trip_exactly(spark, sf_small):
     # rewriting replaces the files rather than adding to them
     C.write_catchments(best, root)
     assert C.read_catchment_dir(spark, root).count() == best.count()
+
+
+def test_field_offsets_equal_brute_force(spark, sf_small):
+    import json
+    import re
+
+    import pandas as pd
+    conf = pd.read_parquet(f"{sf_small}/county_sources.parquet")
+    narrow = [r.county for r in conf.itertuples() if (json.loads(r.conf).get("bldg") or {}).get("layout") == "fixed_narrow"]
+    shapes = pd.read_parquet(f"{sf_small}/parcel_shapes.parquet", columns=["src", "parcel_ref"])
+    lines = pd.read_parquet(f"{sf_small}/roll_lines.parquet", columns=["src", "file_name", "line"])
+    want = {}
+    for src in narrow:
+        ids = {re.sub(r"[^0-9]", "", p or "").lstrip("0") for p in shapes[shapes.src == src].parcel_ref}
+        ids = {i for i in ids if len(i) >= 5}
+        for row in lines[lines.src == src].itertuples():
+            s = row.line.strip()
+            if "A1" not in s:
+                continue
+            for i in ids:
+                start = s.find(i)
+                while start >= 0:
+                    key = (src, row.file_name, start + len(i))
+                    want[key] = want.get(key, 0) + 1
+                    start = s.find(i, start + len(i))
+    got = {(r.src, r.file_name, r.end_offset): r.n for r in jobs.profile_field_offsets(spark, sf_small).collect()}
+    assert got == want and got
