@@ -195,3 +195,36 @@ def test_field_offsets_equal_brute_force(spark, sf_small):
                     start = s.find(i, start + len(i))
     got = {(r.src, r.file_name, r.end_offset): r.n for r in jobs.profile_field_offsets(spark, sf_small).collect()}
     assert got == want and got
+
+
+def test_report_rolls_equal_line_scan(spark, data_root):
+    import json
+    import re
+
+    import pandas as pd
+    base = os.path.join(data_root, "sf0.01")
+    conf = pd.read_parquet(f"{base}/county_sources.parquet")
+    report = [r.county for r in conf.itertuples() if (json.loads(r.conf).get("bldg") or {}).get("layout") == "report"]
+    lines = pd.read_parquet(f"{base}/roll_lines.parquet").sort_values(["src", "file_name", "line_no"])
+
+    def residential(code):
+        return code[:1] in ("A", "B") or code in ("F1M", "M1", "M3")
+
+    want = set()
+    for (src, name), grp in lines[lines.src.isin(report)].groupby(["src", "file_name"]):
+        head = None
+        for row in grp.itertuples():
+            text = row.line
+            if "Effective Acres" in text and "Imp HS:" in text and "Market:" in text:
+                head = (row.line_no, text.strip().split()[0])
+                continue
+            m = re.search(r"State Codes:(.*?)\s+Map ID:", text)
+            if m and head is not None:
+                codes = [c.strip().upper() for c in m.group(1).split(",")]
+                first = next((c for c in codes if c and residential(c)), None)
+                if first is not None:
+                    digits = re.sub(r"[^0-9]", "", head[1])
+                    want.add((src, name, head[0], digits.zfill(13) if digits else None, first))
+                    head = None
+    got = {(r.src, r.file_name, r.line_no, r.tax_id, r.use_code) for r in jobs.read_roll_report(spark, base).collect()}
+    assert got == want and got
