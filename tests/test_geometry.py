@@ -132,3 +132,28 @@ def test_large_rings_use_the_grid_test(spark):
     in_row = {r.feature_id: r.reason for r in GO.screen_geometry(df, keys=["feature_id"], max_edges=10 ** 6).collect()}
     assert grid == in_row
     assert grid[0] is None and grid[1] == "self_crossing" and grid[2] == "self_crossing" and grid[3] is None
+
+
+def test_reproject_layer_round_trip_on_parcels(spark, sf_small):
+    from reachlab.sources.tables import read_table
+    params = {"lat_1": 30.283333333333333, "lat_2": 28.383333333333333, "lat_0": 27.833333333333333,
+              "lon_0": -99.0, "x_0": 600000.0, "y_0": 4000000.0}
+    shapes = read_table(spark, sf_small, "parcel_shapes").select("feature_id", "src", "coords")
+    projected = GO.project_layer(shapes, params)
+    srcs = [r.src for r in shapes.select("src").distinct().collect()]
+    back = GO.reproject_layer(projected, {s: params for s in srcs})
+    a = {r.feature_id: r.coords for r in shapes.collect()}
+    b = {r.feature_id: r.coords for r in back.collect()}
+    assert a.keys() == b.keys()
+    worst = 0.0
+    for k, shape in a.items():
+        if shape is None:
+            assert b[k] is None
+            continue
+        for p1, p2 in zip([v for poly in shape for ring in poly for v in ring],
+                          [v for poly in b[k] for ring in poly for v in ring]):
+            worst = max(worst, abs(p1.x - p2.x), abs(p1.y - p2.y))
+    assert worst < 1e-9
+    # projected coordinates are metres, far from degrees
+    sample = projected.where("coords is not null and size(coords) > 0").first().coords[0][0][0]
+    assert sample.x > 1e5 and sample.y > 1e6
