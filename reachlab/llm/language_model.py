@@ -23,6 +23,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +73,8 @@ def split_texts(texts: Iterable[str | None]) -> Tokens:
         flat += utf8(text).lower().split()
         flat.append(END)
         ends.append(len(flat))
-    number = {w: i for i, w in enumerate(dict.fromkeys(flat))}
-    return Tokens(np.fromiter(map(number.__getitem__, flat), np.int64, len(flat)),
-                  np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number)), np.array(ends, np.int64))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, flat), np.uint64, len(flat))
+    return Tokens(*pd.factorize(hashes), np.array(ends, np.int64))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
