@@ -17,7 +17,7 @@ places to compare:
 
 All steps are DataFrame operations on hashes; texts are only read and, at the
 end, rewritten. Lines are compared without white space around them. Blank
-lines are never evidence and always stay. A text whose lines all go becomes
+lines are never evidence; they go with a run that they lie in. A text whose lines all go becomes
 empty; null stays null. Equal rows (same id and text) are one document and get
 the same text; rows that repeat an id with another text are documents of their
 own.
@@ -66,11 +66,14 @@ def line_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def repeated_lines(windows: DataFrame) -> DataFrame:
     """Lines to delete, as an array `drop` for each document (id, text_hash)."""
     place = F.struct("id", "text_hash", "at")
-    shared = (windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-              .where("a <> b").select("fingerprint"))
+    # Stored, so that both sides of the joins are plain shuffles (or one is
+    # sent to all tasks): then a very frequent line can be split over tasks.
+    shared = stored(windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+                    .where("a <> b").select("fingerprint"), "fingerprints")
     near = windows.join(shared, "fingerprint", "left_semi")
     own = F.struct("doc_id", "id", "text_hash", "start")
-    earliest = near.groupBy("content").agg(F.min(own).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    earliest = stored(near.groupBy("content").agg(F.min(own).alias("earliest"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "runs")
     later = near.join(earliest, "content").where(own != F.col("earliest"))
     return (later.groupBy("id", "text_hash")
             .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("drop")))
