@@ -25,9 +25,11 @@ from heapq import nsmallest
 from itertools import product
 from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
@@ -37,7 +39,7 @@ from reachlab.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 2
 #: Half of the parts kept by a worker, and the longest part that is kept.
-CACHE_PARTS, CACHE_LENGTH = 250_000, 40
+CACHE_PARTS, CACHE_LENGTH = 600_000, 40
 #: Pieces handed on at once.
 BATCH_PIECES = 2_000_000
 #: What a character outside the vocabulary costs beyond the rarest piece.
@@ -49,20 +51,31 @@ LEAST_SCORE = -1e8
 PARTS = re.compile(r" ?[^\W\d_²]+|\n| ?(?:[^\w \n]|[\d_²])+| ")
 
 
-def _unlinked(ids: tuple) -> array:
-    out = array("i")
+INFINITE = float("inf")
+#: Ids [first:end] of the best segmentation, and what stands there in another.
+Change = tuple[int, int, np.ndarray]
+
+
+def changed(ids: np.ndarray, changes: Iterable[Change]) -> np.ndarray:
+    """The ids of another segmentation, from those of the best one."""
+    for first, end, other in sorted(changes, key=itemgetter(0), reverse=True):
+        ids = np.concatenate([ids[:first], other, ids[end:]])
+    return ids
+
+
+def _joined(ids: tuple) -> bytes:
+    out = []
     while ids:
         own, ids = ids
-        out.extend(own)
-    return out
+        out.append(own)
+    return b"".join(out)
 
 
 class Pieces(dict):
     """N-best encoder and decoder for one vocabulary, given as the bytes of its model file.
 
-    As a dictionary it holds the parts seen so far: the ids of the best
-    segmentation as bytes, its cost, the least added cost of another, and (added
-    cost, ids) of all others.
+    As a dictionary it holds the parts seen so far, each as a flat tuple: the ids
+    of the best segmentation as bytes, then added cost and ids of the others.
     """
 
     def __init__(self, model: bytes, n: int = N_BEST) -> None:
@@ -72,9 +85,8 @@ class Pieces(dict):
         self.n = n
         self.text: list[bytes] = []
         self.bytes = [0] * 256
-        #: Every beginning of a piece, with (cost, ids) if it is a piece itself.
-        self.table: dict[str, tuple[float, tuple[int]] | None] = {}
-        highest = 0.0
+        self.matcher = ahocorasick.Automaton()
+        highest, costs = 0.0, {}
         for i in range(vocabulary.get_piece_size()):
             piece, cost = vocabulary.id_to_piece(i).replace("▁", " "), -vocabulary.get_score(i)
             if vocabulary.is_byte(i):
@@ -88,34 +100,40 @@ class Pieces(dict):
             if not PARTS.fullmatch(piece):
                 raise ValueError(f"piece {piece!r} spans parts of a text")
             highest = max(highest, cost)
-            for end in range(1, len(piece)):
-                self.table.setdefault(piece[:end], None)
-            self.table[piece] = (cost, (i,))
+            self.matcher.add_word(piece, (len(piece), cost, array("i", [i]).tobytes()))
+            costs[i] = cost
+        self.matcher.make_automaton()
         self.unknown = highest + UNKNOWN_COST
+        #: By id; the first byte of a spelled character bears its whole cost.
+        self.cost = np.zeros(len(self.text))
+        self.cost[[i for b, i in enumerate(self.bytes) if not 128 <= b < 192]] = self.unknown
+        self.cost[list(costs)] = list(costs.values())
 
-    def search(self, part: str) -> list[tuple[float, array]]:
+    def search(self, part: str) -> list[tuple[float, bytes]]:
         """(cost, ids) of the n best segmentations of a part: forward Viterbi, then backward A-star."""
-        size, table, far = len(part), self.table, float("inf")
-        best = [0.0] + [far] * size
-        arcs: list[list[tuple[float, int, float, tuple[int, ...]]]] = [[] for _ in best]
-        for start in range(size):
-            before, single = best[start], False
-            for end in range(start + 1, size + 1):
-                piece = table.get(part[start:end], far)
-                if piece is far:
-                    break
-                if piece:
-                    cost = piece[0]
-                    single |= end == start + 1
-                    total = before + cost
-                    arcs[end].append((total, start, cost, piece[1]))
-                    if total < best[end]:
-                        best[end] = total
-            if not single:
-                spelled = tuple(self.bytes[b] for b in part[start].encode("utf-8", "surrogatepass"))
-                arcs[start + 1].append((before + self.unknown, start, self.unknown, spelled))
-                best[start + 1] = min(best[start + 1], before + self.unknown)
-        found: list[tuple[float, array]] = []
+        size, reached = len(part), 0
+        best = [0.0] + [INFINITE] * size
+        arcs: list[list[tuple[float, int, float, bytes]]] = [[] for _ in best]
+
+        def spell(until: int) -> None:
+            """Write characters as bytes where no piece ends."""
+            for end in range(reached + 1, until + 1):
+                if best[end] == INFINITE:
+                    ids = array("i", [self.bytes[b] for b in part[end - 1].encode("utf-8", "surrogatepass")]).tobytes()
+                    best[end] = best[end - 1] + self.unknown
+                    arcs[end].append((best[end], end - 1, self.unknown, ids))
+
+        for last, (length, cost, ids) in self.matcher.iter(part):
+            if last > reached:
+                spell(last)
+                reached = last
+            start = last + 1 - length
+            total = best[start] + cost
+            arcs[last + 1].append((total, start, cost, ids))
+            if total < best[last + 1]:
+                best[last + 1] = total
+        spell(size)
+        found: list[tuple[float, bytes]] = []
         # The estimates are exact, so every entry leads to a segmentation of
         # just its cost: more entries than segmentations still wanted are idle.
         agenda: list[tuple[float, int, float, tuple]] = [(best[size], size, 0.0, ())]
@@ -123,7 +141,7 @@ class Pieces(dict):
         while agenda:
             total, at, behind, ids = agenda.pop(0)
             if at == 0:
-                found.append((total, _unlinked(ids)))
+                found.append((total, _joined(ids)))
                 wanted -= 1
                 continue
             for total, start, cost, own in arcs[at]:
@@ -135,12 +153,13 @@ class Pieces(dict):
                 insort(agenda, (total, start, cost + behind, (own, ids)))
         return found
 
-    def __missing__(self, part: str) -> tuple[bytes, float, float, list[tuple[float, bytes]]]:
+    def __missing__(self, part: str) -> tuple:
         found = self.older.get(part)
         if found is None:
-            (cost, ids), *others = self.search(part)
-            others = [(c - cost, i.tobytes()) for c, i in others]
-            found = ids.tobytes(), cost, others[0][0] if others else float("inf"), others
+            best, *others = self.search(part)
+            found = best[1], *(x for cost, ids in others for x in (cost - best[0], ids))
+            if not others:
+                found += INFINITE, b""
         if len(part) <= CACHE_LENGTH:
             if len(self) >= CACHE_PARTS:  # parts that are in use move on from the older half
                 self.older = dict(self)
@@ -148,26 +167,30 @@ class Pieces(dict):
             self[part] = found
         return found
 
-    def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
-        """(score, ids) of the n best segmentations of a text, the best first."""
+    def encode(self, text: str | None) -> tuple[float, np.ndarray, list[tuple[float, list[Change]]]]:
+        """Score and ids of the best segmentation of a text, and for the next n - 1 their score and where they differ."""
         parts = list(map(self.__getitem__, PARTS.findall(" " + text))) if text else []
-        best = list(map(_IDS, parts))
-        total, found = sum(map(_COST, parts)), []
-        for more, changed in self._combined(parts):
-            ids = best.copy() if changed else best
-            for k, other in changed.items():
-                ids[k] = other
-            found.append((-total - more, np.frombuffer(b"".join(ids), np.int32)))
-        return found
+        own = list(map(itemgetter(0), parts))
+        best = np.frombuffer(b"".join(own), np.int32)
+        score, others = -float(self.cost[best].sum()), []
+        for more, changed in self._combined(parts)[1:]:
+            changes = []
+            for k in sorted(changed):
+                first = sum(map(len, own[:k])) // 4
+                changes.append((first, first + len(own[k]) // 4, np.frombuffer(changed[k], np.int32)))
+            others.append((score - more, changes))
+        return score, best, others
 
     def _combined(self, parts: Sequence[tuple]) -> list[tuple[float, dict[int, bytes]]]:
         """The n cheapest choices of a segmentation for each part: their added cost, and the parts not at their best.
 
         Only the n - 1 parts whose second choice adds least can differ.
         """
-        second = list(map(_SECOND, parts))
-        near = nsmallest(self.n - 1, range(len(parts)), key=second.__getitem__)
-        options = [[(0.0, {})] + [(more, {k: ids}) for more, ids in parts[k][3]] for k in near]
+        if self.n == 1:
+            return [(0.0, {})]
+        second = np.fromiter(map(itemgetter(1), parts), float, len(parts))
+        near = np.argpartition(second, self.n - 2)[: self.n - 1].tolist() if len(parts) >= self.n else range(len(parts))
+        options = [[(0.0, {})] + [(more, {k: ids}) for more, ids in zip(parts[k][1::2], parts[k][2::2]) if ids] for k in near]
         sums = ((sum(more for more, _ in c), {k: i for _, x in c for k, i in x.items()}) for c in product(*options))
         return nsmallest(self.n, sums, key=itemgetter(0))
 
@@ -176,8 +199,6 @@ class Pieces(dict):
         return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
 
-_IDS, _COST, _SECOND = itemgetter(0), itemgetter(1), itemgetter(2)
-
 
 #: Encoders of this worker process, so that the parts they know serve later tasks too.
 _ENCODERS: dict[tuple[int, int], Pieces] = {}
@@ -196,16 +217,20 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *values]))
 
 
+_MADE = "score double, ids array<int>, others array<struct<score:double,changes:array<struct<first:int,end:int,ids:array<int>>>>>"
+
+
 def encode(docs: DataFrame, model: bytes, carry: Sequence[str] = ("doc_id",), n: int = N_BEST) -> DataFrame:
     """The n best segmentations of each text.
 
     Returns `row` (a struct of the columns to carry), score and ids of the
-    best one, and `others` (an array of score and ids) with the next n - 1, as
-    far as the text has them.
+    best one, and `others`: for the next n - 1, as far as the text has them,
+    the score and the stretches [first:end] of the ids that they replace.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     docs = packed(docs, carry, "text")
-    names = ["row", "score", "ids", "others"]
+    made = StructType.fromDDL(_MADE)
+    kind = to_arrow_schema(made).field("others").type
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _encoder(sent.value, n)
@@ -213,19 +238,15 @@ def encode(docs: DataFrame, model: bytes, carry: Sequence[str] = ("doc_id",), n:
             first, size, found = 0, 0, []
             for k, text in enumerate(batch["text"], 1):
                 found.append(pieces.encode(text.as_py()))
-                size += len(found[-1][0][1])
+                size += len(found[-1][1])
                 if size >= BATCH_PIECES or k == batch.num_rows:
-                    rest = [x for f in found for x in f[1:]]
-                    others = pa.ListArray.from_arrays(
-                        np.cumsum([0, *(len(f) - 1 for f in found)], dtype=np.int32),
-                        pa.StructArray.from_arrays([pa.array([s for s, _ in rest], pa.float64()), _lists([i for _, i in rest])],
-                                                   names=["score", "ids"]))
+                    scores, ids, others = zip(*found)
+                    others = [[{"score": s, "changes": [dict(zip(("first", "end", "ids"), c)) for c in x]} for s, x in o] for o in others]
                     yield pa.RecordBatch.from_arrays(
-                        [batch["row"].slice(first, k - first), pa.array([f[0][0] for f in found], pa.float64()),
-                         _lists([f[0][1] for f in found]), others], names=names)
+                        [batch["row"].slice(first, k - first), pa.array(scores, pa.float64()), _lists(ids), pa.array(others, kind)],
+                        names=["row", "score", "ids", "others"])
                     first, size, found = k, 0, []
 
-    made = StructType.fromDDL("score double, ids array<int>, others array<struct<score:double,ids:array<int>>>")
     return docs.mapInArrow(run, StructType([docs.schema["row"], *made]))
 
 
