@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -166,74 +168,95 @@ def centroid(shape) -> dict[str, Column]:
 
 # ------------------------------------------------------------ screening ----
 
-def _orient(ax, ay, bx, by, cx, cy) -> Column:
-    return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
-
-
 def _within(a, b, c) -> Column:
     return (c >= F.least(a, b)) & (c <= F.greatest(a, b))
 
 
-def segments_touch(a: Column, b: Column) -> Column:
-    """True when closed segments a and b (x1,y1,x2,y2 structs) share a point."""
-    o1 = _orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
-    o2 = _orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
-    o3 = _orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
-    o4 = _orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
-    boxes = ((F.greatest(a["x1"], a["x2"]) >= F.least(b["x1"], b["x2"]))
-             & (F.greatest(b["x1"], b["x2"]) >= F.least(a["x1"], a["x2"]))
-             & (F.greatest(a["y1"], a["y2"]) >= F.least(b["y1"], b["y2"]))
-             & (F.greatest(b["y1"], b["y2"]) >= F.least(a["y1"], a["y2"])))
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-    on = (((o1 == 0) & _within(a["x1"], a["x2"], b["x1"]) & _within(a["y1"], a["y2"], b["y1"]))
-          | ((o2 == 0) & _within(a["x1"], a["x2"], b["x2"]) & _within(a["y1"], a["y2"], b["y2"]))
-          | ((o3 == 0) & _within(b["x1"], b["x2"], a["x1"]) & _within(b["y1"], b["y2"], a["y1"]))
-          | ((o4 == 0) & _within(b["x1"], b["x2"], a["x2"]) & _within(b["y1"], b["y2"], a["y2"])))
-    return boxes & (proper | on)
-
-
-def ring_self_crosses(ring: Column, ox: Column, oy: Column) -> Column:
-    """True when two non-adjacent edges of a closed ring share a point.
-
-    The closing edge neighbours the first. Rings are compared edge against
-    edge inside the row; parcel rings hold a handful of vertices.
-    """
-    indexed = F.transform(ring_edges(ring, ox, oy), lambda ed, i: F.struct(
-        ed["x1"].alias("x1"), ed["y1"].alias("y1"), ed["x2"].alias("x2"), ed["y2"].alias("y2"), i.alias("i")))
+# A coordinate is off by half a unit in its last place at most, so a ring whose
+# area is no larger than this share of its length times its largest coordinate
+# has none.
+AREA_ROUNDING = 2.0 ** -51
+
 
-    def body(e):
-        m = F.size(e)
-        return F.exists(e, lambda a: F.exists(e, lambda b: (b["i"] >= a["i"] + 2)
-                                              & ~((a["i"] == 0) & (b["i"] == m - 1))
-                                              & segments_touch(a, b)))
-    return let(indexed, body)
+def _sides(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges a and b (rows x1, y1, x2, y2): the side of a on which each end of b lies (0: on its line)."""
+    def side(x, y):
+        return np.sign((a[2] - a[0]) * (y - a[1]) - (a[3] - a[1]) * (x - a[0]))
+    return side(b[0], b[1]), side(b[2], b[3])
 
 
-def screen_reason(clean_shape, max_edges: int | None = None) -> Column:
-    """First reason a cleaned shape is set aside, or NULL when it is sound.
+def edges_touch(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the closed edges a[:, i] and b[:, i] share a point."""
+    def on(edge, x, y):
+        return ((np.minimum(edge[0], edge[2]) <= x) & (x <= np.maximum(edge[0], edge[2]))
+                & (np.minimum(edge[1], edge[3]) <= y) & (y <= np.maximum(edge[1], edge[3])))
+    a1, a2 = _sides(a, b)
+    b1, b2 = _sides(b, a)
+    return ((a1 * a2 < 0) & (b1 * b2 < 0) | (a1 == 0) & on(a, b[0], b[1]) | (a2 == 0) & on(a, b[2], b[3])
+            | (b1 == 0) & on(b, a[0], a[1]) | (b2 == 0) & on(b, a[2], a[3]))
 
-    'empty': NULL or no polygon. 'degenerate': a ring with fewer than three
-    distinct vertices or zero area (a polygon with no ring counts here too).
-    'self_crossing': two non-adjacent edges of one ring share a point.
-    With max_edges, rings with more edges are left to a separate test
-    (see operators.geometry.large_ring_crossings).
+
+def crossing_rings(ring: np.ndarray, place: np.ndarray, last: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Rings in which two edges that are not neighbours share a point.
+
+    A sweep over all rings of a batch: edges are sorted by ring and left end,
+    and each is compared with the ones after it that begin before it ends.
+    """
+    left, right = np.minimum(edges[0], edges[2]), np.maximum(edges[0], edges[2])
+    order = np.lexsort((left, ring))
+    ring, place, last, edges, left, right = ring[order], place[order], last[order], edges[:, order], left[order], right[order]
+    found, open_, step = [], np.arange(len(ring)), 1
+    while len(open_):
+        open_ = open_[open_ + step < len(ring)]
+        other = open_ + step
+        near = (ring[open_] == ring[other]) & (left[other] <= right[open_])
+        open_, other = open_[near], other[near]
+        gap = np.abs(place[open_] - place[other])
+        apart = (gap > 1) & (gap != last[open_])
+        a, b = open_[apart], other[apart]
+        found.append(ring[a[edges_touch(edges[:, a], edges[:, b])]])
+        step += 1
+    return np.unique(np.concatenate([np.empty(0, ring.dtype), *found]))
+
+
+def _items(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All items of some lists, the list that each is from, and the length of each list (0 for NULL)."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    items = lists.flatten() if sizes.any() else pa.array([], lists.type.value_type)
+    return items, np.repeat(np.arange(len(lists)), sizes), sizes
+
+
+def screen_reason(shapes: pa.Array) -> pa.Array:
+    """First reason to set each cleaned shape of an Arrow batch aside, or NULL when it is sound.
+
+    'empty': NULL or no polygon. 'degenerate': a polygon without rings, or a
+    ring without area up to the rounding of its coordinates (which rings with
+    fewer than three distinct vertices are). 'self_crossing': two edges of one
+    ring that are not neighbours share a point.
     """
-    def body(s):
-        def with_origin(o):
-            ox, oy = F.coalesce(o["x"], F.lit(0.0)), F.coalesce(o["y"], F.lit(0.0))
-            rings = F.flatten(s)
-            degenerate = (F.exists(s, lambda poly: F.size(poly) == 0)
-                          | F.exists(rings, lambda r: (F.size(F.array_distinct(r)) < 3)
-                                     | (_ring_moments(r, ox, oy)["a2"] == 0)))
-            if max_edges is None:
-                crossing = F.exists(rings, lambda r: ring_self_crosses(r, ox, oy))
-            else:
-                crossing = F.exists(rings, lambda r: (F.size(r) <= max_edges + 1) & ring_self_crosses(r, ox, oy))
-            return (F.when(s.isNull() | (F.size(s) == 0), F.lit("empty"))
-                    .when(degenerate, F.lit("degenerate"))
-                    .when(crossing, F.lit("self_crossing")))
-        return let(origin(s), with_origin)
-    return let(_c(clean_shape), body)
+    polygons, row_of_polygon, n_polygons = _items(shapes)
+    rings, polygon_of_ring, n_rings = _items(polygons)
+    vertices, ring, _ = _items(rings)
+    row_of_ring = row_of_polygon[polygon_of_ring]
+    xy = np.array([pc.struct_field(vertices, c).to_numpy(zero_copy_only=False) for c in ("x", "y")], float).reshape(2, -1)
+    largest = np.zeros(len(rings))
+    np.maximum.at(largest, ring, np.abs(xy).max(axis=0, initial=0))
+    if len(ring):  # products are taken relative to the first vertex of each shape
+        row = row_of_ring[ring]
+        xy = xy - xy[:, np.searchsorted(row, row)]
+    start = np.flatnonzero(ring[:-1] == ring[1:])
+    edges, own = np.concatenate([xy[:, start], xy[:, start + 1]]), ring[start]
+    twice = np.bincount(own, edges[0] * edges[3] - edges[2] * edges[1], len(rings))
+    length = np.bincount(own, np.abs(edges[2:] - edges[:2]).sum(axis=0), len(rings))
+    flat = np.abs(twice) <= AREA_ROUNDING * largest * length
+    first = np.searchsorted(own, own)
+    last = np.bincount(own, minlength=len(rings))[own] - 1
+    reason = np.full(len(shapes), None, object)
+    reason[row_of_ring[crossing_rings(own, np.arange(len(own)) - first, last, edges)]] = "self_crossing"
+    reason[row_of_ring[flat]] = "degenerate"
+    reason[row_of_polygon[n_rings == 0]] = "degenerate"
+    reason[n_polygons == 0] = "empty"
+    return pa.array(reason, pa.string())
 
 
 # -------------------------------------------------------------- geohash ----

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from reachlab.functions.text import FOUR_YEAR_SECTORS
 from reachlab.operators.spatial_join import choose_cell_size, locate_points
-from reachlab.session import spread
 from reachlab.sources.catchments import ANALYSIS_MINUTES, MODE_PROVIDERS
 
 CAMPUS_TYPES = ["all", "main", "branch"]
@@ -32,6 +31,12 @@ def _settings(modes: dict[str, str] | None = None, minutes: list[int] | None = N
                      for m, p in modes.items() for t in minutes])
 
 
+def domain_settings(domain: DataFrame):
+    """The (mode, minutes) pairs of a scenario domain, a few dozen at most, as a constant array."""
+    rows = domain.select("mode", "minutes").distinct().orderBy("mode", "minutes").collect()
+    return F.array(*[F.struct(F.lit(r.mode).alias("mode"), F.lit(r.minutes).alias("minutes")) for r in rows])
+
+
 def tag_scenarios(facilities: DataFrame) -> DataFrame:
     """Per campus row, every (sector_group, type_group) it counts towards."""
     sectors = F.array_compact(F.array(
@@ -78,7 +83,7 @@ def reach_pairs(parcels: DataFrame, polygons: DataFrame, carry: list[str] | None
     Output: parcel_id, carried parcel columns, catchment key, inside, boundary.
     """
     carry = carry or []
-    pts = spread(parcels.where(F.col("ctr_x").isNotNull()).select("parcel_id", *carry, "ctr_x", "ctr_y"))
+    pts = parcels.where(F.col("ctr_x").isNotNull()).select("parcel_id", *carry, "ctr_x", "ctr_y")
     if cell is None:
         cell = choose_cell_size(polygons)
     return locate_points(pts, polygons, ["parcel_id", *carry], CATCHMENT_KEY, cell=cell)
@@ -102,7 +107,7 @@ def count_reachable(parcels: DataFrame, pairs: DataFrame, facilities: DataFrame,
     grain; the nine (mode, minutes) rows per parcel are expanded locally.
     """
     setting = ["mode", "minutes"]
-    counts = (pairs.join(F.broadcast(campus_multiplicity(facilities)), ["unitid_ipeds", "opeid8"])
+    counts = (pairs.join(campus_multiplicity(facilities), ["unitid_ipeds", "opeid8"])
               .groupBy("parcel_id", *setting).agg(F.sum("n_rows").alias("institution_count"))
               .groupBy("parcel_id")
               .agg(F.map_from_entries(F.collect_list(F.struct(_scenario_key(setting), "institution_count")))
@@ -130,16 +135,16 @@ def parcel_access_counts(parcels: DataFrame, hits: DataFrame, domain: DataFrame)
 
     Each parcel's hits are folded into one map of scenario -> k (at most one
     entry per scenario) and joined at parcel grain; the parcel x scenario
-    grid is then expanded locally (nine settings, then the small scenario
+    grid is then expanded locally (its settings, then the small scenario
     domain joined on mode and minutes), so the full grid is never shuffled.
     """
     per_parcel = (hits.groupBy("parcel_id")
                   .agg(F.map_from_entries(F.collect_list(F.struct(_scenario_key(SCENARIO),
                                                                   "institution_count"))).alias("_k")))
     settings = (parcels.select("parcel_id").join(per_parcel, "parcel_id", "left")
-                .select("parcel_id", "_k", F.explode(_settings()).alias("s"))
+                .select("parcel_id", "_k", F.explode(domain_settings(domain)).alias("s"))
                 .select("parcel_id", "_k", "s.mode", F.col("s.minutes").cast("int").alias("minutes")))
-    grid = settings.join(F.broadcast(domain.select(*SCENARIO)), ["mode", "minutes"])
+    grid = settings.join(domain.select(*SCENARIO), ["mode", "minutes"])
     return grid.select("parcel_id", *SCENARIO, F.coalesce(F.element_at("_k", _scenario_key(SCENARIO)), F.lit(0))
                        .cast("bigint").alias("institution_count"))
 
@@ -158,7 +163,7 @@ def access_summary(parcels: DataFrame, hits: DataFrame, domain: DataFrame) -> Da
     totals = (parcels.where(F.col("tract").isNotNull()).groupBy("tract")
               .agg(F.sum("tract_pct").alias("w_all"), F.count(F.lit(1)).alias("n_all")))
     per_tract = (covered.groupBy(*SCENARIO, "tract").agg(F.sum("w").alias("w_cov"), F.sum("n").alias("n_cov")))
-    tract_grid = (totals.select("tract", "w_all", "n_all", F.explode(_settings()).alias("s"))
+    tract_grid = (totals.select("tract", "w_all", "n_all", F.explode(domain_settings(domain)).alias("s"))
                   .select("tract", "w_all", "n_all", "s.mode", F.col("s.minutes").cast("int").alias("minutes"))
                   .join(domain.select(*SCENARIO), ["mode", "minutes"]))
     zero = (tract_grid.join(per_tract, [*SCENARIO, "tract"], "left")

@@ -1,15 +1,17 @@
 """Geometry jobs over a polygon table: standardize, measure, screen, locate,
 geohash and reproject. All are row-local projections over
-`reachlab.functions.geometry` expressions, except the self-crossing test of
-very large rings, which is a grid-partitioned self-join of their edges.
+`reachlab.functions.geometry` expressions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reachlab.functions import geometry as G
 
@@ -33,63 +35,26 @@ def measure_parcels(shapes: DataFrame, coords: str = "coords") -> DataFrame:
     return shapes.select("feature_id", G.area(coords).alias("area"))
 
 
-# Rings with more edges than this are tested for self-crossing by a
-# grid-partitioned self-join of their edges; smaller rings edge against edge
-# inside the row.
-IN_ROW_MAX_EDGES = 64
+def _add_reason(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([*batch.columns, G.screen_reason(batch["_clean"])], names=[*batch.schema.names, "reason"])
 
 
-def large_ring_crossings(cleaned: DataFrame, key: str, clean_col: str = "_clean",
-                         max_edges: int = IN_ROW_MAX_EDGES) -> DataFrame:
-    """Keys of rows with a ring of more than max_edges edges that crosses itself.
-
-    Each such ring's edges are exploded to the grid cells their boxes touch
-    (about sqrt(edges) cells a side) and joined with each other within a
-    cell, so only nearby edges are compared; two edges that share a point
-    always share a cell.
-    """
-    rings = (cleaned.select(key, F.posexplode(F.flatten(clean_col)).alias("_ring", "_r"))
-             .where(F.size("_r") > max_edges + 1))
-    o = F.get(F.col("_r"), 0)
-    edges = rings.select(key, "_ring", (F.size("_r") - 1).alias("_m"),
-                         F.posexplode(G.ring_edges(F.col("_r"), o["x"], o["y"])).alias("_i", "_e"))
-    ext = Window.partitionBy(key, "_ring")
-    x0, x1 = F.least("_e.x1", "_e.x2"), F.greatest("_e.x1", "_e.x2")
-    y0, y1 = F.least("_e.y1", "_e.y2"), F.greatest("_e.y1", "_e.y2")
-    sized = edges.withColumn("_cell", F.greatest(
-        F.max(x1).over(ext) - F.min(x0).over(ext), F.max(y1).over(ext) - F.min(y0).over(ext))
-        / F.ceil(F.sqrt("_m")))
-    sized = sized.withColumn("_cell", F.when(F.col("_cell") > 0, F.col("_cell")).otherwise(F.lit(1.0)))
-    cells = (sized
-             .withColumn("_cx", F.explode(F.sequence(F.floor(x0 / F.col("_cell")), F.floor(x1 / F.col("_cell")))))
-             .withColumn("_cy", F.explode(F.sequence(F.floor(y0 / F.col("_cell")), F.floor(y1 / F.col("_cell")))))
-             .select(key, "_ring", "_m", "_cx", "_cy", "_i", "_e"))
-    a, b = cells.alias("a"), cells.alias("b")
-    cond = ((F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a._ring") == F.col("b._ring"))
-            & (F.col("a._cx") == F.col("b._cx")) & (F.col("a._cy") == F.col("b._cy"))
-            & (F.col("b._i") >= F.col("a._i") + 2)
-            & ~((F.col("a._i") == 0) & (F.col("b._i") == F.col("a._m") - 1))
-            & G.segments_touch(F.col("a._e"), F.col("b._e")))
-    return a.join(b, cond).select(F.col(f"a.{key}").alias(key)).distinct().withColumn("_crosses", F.lit(True))
-
-
-def screen_geometry(shapes: DataFrame, coords: str = "coords", keys: list[str] | None = None,
-                    max_edges: int = IN_ROW_MAX_EDGES) -> DataFrame:
+def screen_geometry(shapes: DataFrame, coords: str = "coords", keys: list[str] | None = None) -> DataFrame:
     """Clean rings and set aside unusable shapes with a reason.
 
     Cleaning collapses repeated consecutive vertices and closes rings.
     reason ('empty', 'degenerate', 'self_crossing', first that applies) is
     NULL for sound shapes; status is 'ok' or 'quarantined'; coords holds the
-    cleaned shape when ok, else NULL. keys[0] must identify a row.
+    cleaned shape when ok, else NULL; set_aside holds the original shape when
+    quarantined, else NULL.
     """
     keys = keys if keys is not None else ["feature_id", "src"]
-    cleaned = shapes.select(*keys, G.clean_rings(coords).alias("_clean"))
-    reasoned = cleaned.select(*keys, "_clean", G.screen_reason("_clean", max_edges).alias("reason"))
-    large = large_ring_crossings(cleaned, keys[0], max_edges=max_edges)
-    reasoned = (reasoned.join(large, keys[0], "left")
-                .withColumn("reason", F.coalesce("reason", F.when(F.col("_crosses"), F.lit("self_crossing")))))
-    return reasoned.select(*keys, F.when(F.col("reason").isNull(), "ok").otherwise("quarantined").alias("status"),
-                           "reason", F.when(F.col("reason").isNull(), F.col("_clean")).alias("coords"))
+    cleaned = shapes.select(*keys, F.col(coords).alias("_given"), G.clean_rings(coords).alias("_clean"))
+    sound = F.col("reason").isNull()
+    return (cleaned.mapInArrow(_add_reason, StructType([*cleaned.schema]).add("reason", "string"))
+            .select(*keys, F.when(sound, "ok").otherwise("quarantined").alias("status"), "reason",
+                    F.when(sound, F.col("_clean")).alias("coords"), F.when(~sound, F.col("_given")).alias("set_aside")))
 
 
 def locate(shapes: DataFrame, coords: str = "coords") -> DataFrame:

@@ -19,7 +19,6 @@ from reachlab.functions import geometry as G
 from reachlab.functions.text import digits_id, is_residential, normalize_code
 from reachlab.operators import geometry as GO
 from reachlab.operators.spatial_join import choose_cell_size, locate_points
-from reachlab.session import spread
 from reachlab.sources.config import DEFAULT_ID_WIDTH
 
 # Size rule: parcels above this many square degrees (about 0.32 km2 at 30N)
@@ -31,10 +30,8 @@ PARCEL_COLS = ["feature_id", "src", "tax_id", "use_code", "units", "coords"]
 
 
 def _county_ids(sources: DataFrame) -> DataFrame:
-    # one row per county: a small dimension
-    return F.broadcast(sources.select(
-        F.col("county").alias("src"), "active", "has_roll",
-        F.coalesce("id_pad", F.lit(DEFAULT_ID_WIDTH)).alias("_width")))
+    return sources.select(F.col("county").alias("src"), "active", "has_roll",
+                          F.coalesce("id_pad", F.lit(DEFAULT_ID_WIDTH)).alias("_width"))
 
 
 def normalize_tax_ids(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame:
@@ -120,7 +117,7 @@ def size_rule_drops(max_area: float = MAX_AREA, exempt: str = MULTIFAMILY_PREFIX
 
 def geohashed_shapes(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame:
     """Active counties' shapes with tax id, roll flag, bounding-box geohash and area."""
-    return (spread(keyed_shapes(parcel_shapes, sources))
+    return (keyed_shapes(parcel_shapes, sources)
             .withColumns({"geohash": G.bbox_geohash("coords"), "area": G.area("coords")}))
 
 
@@ -204,19 +201,20 @@ def apportion_parcels(cleaned: DataFrame, tract_shapes: DataFrame, cell: float |
     Returns (apportioned, quarantined, tract_area). apportioned: parcel_id,
     src, use_code, area, ctr_x, ctr_y, tract, tract_pct, where tract_pct is
     the parcel's whole area over the residential area of its tract (parcels
-    are not clipped). quarantined: parcel_id, feature_id, src, reason.
+    are not clipped). quarantined: parcel_id, feature_id, src, reason,
+    coords (the shape as it was given).
     tract_area: tract, residential_area, n_parcels for tracts with parcels.
     `stage(name, df)` may store an intermediate table and return it read
     back; the screened shapes are stored so the geometry work runs once.
     """
     keys = ["parcel_id", "feature_id", "src", "use_code", "area"]
-    screened = GO.screen_geometry(spread(cleaned), keys=keys)
-    screened = GO.locate(screened).select(*keys, "status", "reason", "ctr_x", "ctr_y")
+    screened = GO.screen_geometry(cleaned, keys=keys)
+    screened = GO.locate(screened).select(*keys, "status", "reason", "set_aside", "ctr_x", "ctr_y")
     if stage is not None:
         screened = stage("parcels_screened", screened)
     quarantined = screened.where(F.col("status") == "quarantined").select(
-        "parcel_id", "feature_id", "src", "reason")
-    located = screened.where(F.col("status") == "ok").drop("status", "reason")
+        "parcel_id", "feature_id", "src", "reason", F.col("set_aside").alias("coords"))
+    located = screened.where(F.col("status") == "ok").drop("status", "reason", "set_aside")
     tracts = assign_tracts(located, tract_shapes, key="parcel_id", cell=cell)
     placed = located.join(tracts, "parcel_id")
     tract_area = (placed.where(F.col("tract").isNotNull()).groupBy("tract")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachlab.operators.access import SCENARIO
+from reachlab.operators.access import SCENARIO, domain_settings
 from reachlab.operators.parcels import POP_GROUPS
 
 POVERTY_BANDS = [f"povertylevel_{b}percent" for b in
@@ -80,6 +80,26 @@ def attainment_by_access(summary: DataFrame, tract_stats: DataFrame) -> DataFram
     return _ratio_report(summary, tract_stats, ATTAINMENT_GROUPS, "attainm_pop_25_to_over_all")
 
 
+def reach_by_county(summary: DataFrame, tract_stats: DataFrame, sources: DataFrame, domain: DataFrame) -> DataFrame:
+    """Per metro-area county and scenario: the 18-64 groups within reach of any campus, and their share of the county.
+
+    Only tracts with demog_pop_18_to_64_all > 0 count as reached; shares are
+    over all tracts of the county. A county without parcels in the summary is
+    unknown: all its measures are NULL.
+    """
+    groups = [f"pop_18_to_64_{g}" for g in POP_GROUPS]
+    counties = sources.where(F.col("msa")).select("county", F.col("fips").alias("county_fips"))
+    tracts = counties.join(tract_stats, "county_fips").select("county", "tract", *[F.col(f"demog_{g}").alias(g) for g in groups])
+    totals = tracts.groupBy("county").agg(*[F.sum(g).alias(f"all_{g}") for g in groups])
+    counts = (F.col("institution_count") > 0) & (F.col("pop_18_to_64_all") > 0)
+    reached = (summary.join(tracts, "tract").groupBy("county", *SCENARIO)
+               .agg(*[F.coalesce(F.sum(F.when(counts, F.col("w") * F.col(g))), F.lit(0.0)).alias(g) for g in groups]))
+    grid = (counties.select("county", F.explode(domain_settings(domain)).alias("s")).select("county", "s.mode", "s.minutes")
+            .join(domain.select(*SCENARIO), ["mode", "minutes"]))
+    return (grid.join(reached, ["county", *SCENARIO], "left").join(totals, "county", "left")
+            .select("county", *SCENARIO, *groups, *[F.try_divide(F.col(g), F.col(f"all_{g}")).alias(f"pct_{g}") for g in groups]))
+
+
 def institution_reach_report(parcels: DataFrame, pairs: DataFrame, facilities: DataFrame,
                              tract_stats: DataFrame, totals: DataFrame,
                              modes: dict[str, str], minutes: int = 30) -> DataFrame:

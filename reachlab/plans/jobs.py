@@ -17,7 +17,7 @@ from reachlab.operators import parcels as P
 from reachlab.operators import reports as R
 from reachlab.operators.quality import profile_field_offsets as _profile_offsets
 from reachlab.plans.study import Study
-from reachlab.session import run_dir, spread
+from reachlab.session import run_dir
 from reachlab.sources import catchments as C
 from reachlab.sources import reports as RF
 from reachlab.sources import rolls
@@ -32,8 +32,7 @@ def _raw(spark, base, name):
 
 
 def _shapes(spark, base):
-    """Parcel shapes, spread over all cores for the row-local geometry work."""
-    return spread(read_table(spark, base, "parcel_shapes"))
+    return read_table(spark, base, "parcel_shapes")
 
 
 def _sources(spark, base):
@@ -46,7 +45,7 @@ def _save(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str]
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 # ------------------------------------------------------------ sources ----
@@ -176,8 +175,9 @@ def measure_parcels(spark: SparkSession, base: str) -> DataFrame:
 def screen_geometry(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned parcel shapes with set-aside reasons; set-aside rows stored."""
     screened = _save(spark, "screened_shapes", GO.screen_geometry(_shapes(spark, base)))
-    _save(spark, "quarantined_shapes", screened.where(F.col("status") == "quarantined").drop("coords"))
-    return screened
+    _save(spark, "quarantined_shapes", screened.where(F.col("status") == "quarantined")
+          .select("feature_id", "src", "reason", F.col("set_aside").alias("coords")))
+    return screened.drop("set_aside")
 
 
 def geometry_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -314,7 +314,19 @@ def parcel_access_counts(spark: SparkSession, base: str) -> DataFrame:
     """k for every parcel and scenario, stored by scenario."""
     s = Study(spark, base)
     counts = A.parcel_access_counts(s.apportioned, s.hits, s.domain)
-    return _save(spark, "access_counts", counts, ["mode", "minutes"])
+    return _save(spark, "access_counts", counts, A.SCENARIO)
+
+
+def tract_access_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per scenario, tract and reachable count: summed parcel weight and parcel count, which every report is made of."""
+    return Study(spark, base).summary.select(*A.SCENARIO, "tract", "institution_count", F.col("w").alias("parcel_weight"),
+                                             F.col("n").alias("parcel_count"))
+
+
+def reach_by_county(spark: SparkSession, base: str) -> DataFrame:
+    """Per metro-area county and scenario: population within reach of any campus, and its share of the county."""
+    s = Study(spark, base)
+    return R.reach_by_county(s.summary, s.tract_stats, s.sources, s.domain)
 
 
 def region_totals(spark: SparkSession, base: str) -> DataFrame:

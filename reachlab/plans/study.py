@@ -55,7 +55,7 @@ class Study:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)

@@ -67,30 +67,3 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the shared folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df):
-    """Spread CPU-heavy row-local work over every core.
-
-    Decided from the optimizer's size estimate (nothing is executed): a frame
-    small enough to arrive in fewer splits than the default parallelism (a
-    small file read as one split) is redistributed round-robin first; large
-    inputs, which already arrive in many splits, are returned unchanged.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    est = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = est if isinstance(est, int) else int(est.toString())
-    if size < target * split:
-        return df.repartition(target)
-    return df
-
-
-def _bytes(text: str) -> int:
-    """Parse a Spark byte-size setting such as '134217728', '128m' or '128MB'."""
-    t = text.strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)

@@ -64,9 +64,9 @@ def load_tract_stats(tract_survey: DataFrame, tract_shapes: DataFrame, check: bo
     DuplicateTractError otherwise (one small aggregate action).
     """
     if check:
-        dups = duplicate_keys(tract_survey).limit(5).collect()
-        if dups:
-            raise DuplicateTractError(f"repeated survey tract ids: {[r['tract'] for r in dups]}")
+        n, first = duplicate_keys(tract_survey).agg(F.count(F.lit(1)), F.min("tract")).first()
+        if n:
+            raise DuplicateTractError(f"{n} survey tract ids are repeated, the first is {first}")
     return attach_tract_stats(tract_shapes, clean_survey(tract_survey))
 
 

@@ -118,7 +118,7 @@ def test_lambert_round_trip(spark):
     assert origin.y == pytest.approx(4000000.0, abs=1e-3)
 
 
-def test_large_rings_use_the_grid_test(spark):
+def test_large_and_small_rings_are_screened_alike(spark):
     import math
     n = 300
     circle = [(math.cos(2 * math.pi * i / n) * 10, math.sin(2 * math.pi * i / n) * 10) for i in range(n)]
@@ -126,12 +126,23 @@ def test_large_rings_use_the_grid_test(spark):
     crossed[10], crossed[150] = crossed[150], crossed[10]            # two far vertices swapped
     touching = circle[:200] + [circle[50]] + circle[200:]            # revisits a vertex
     hole = [(x / 5, y / 5) for x, y in circle]
-    shapes = [[[circle]], [[crossed]], [[touching]], [[circle, hole]], [[[(0, 0), (2, 2), (2, 0), (0, 2)]]]]
-    df = shapes_df(spark, shapes)
-    grid = {r.feature_id: r.reason for r in GO.screen_geometry(df, keys=["feature_id"], max_edges=64).collect()}
-    in_row = {r.feature_id: r.reason for r in GO.screen_geometry(df, keys=["feature_id"], max_edges=10 ** 6).collect()}
-    assert grid == in_row
-    assert grid[0] is None and grid[1] == "self_crossing" and grid[2] == "self_crossing" and grid[3] is None
+    shapes = [[[circle]], [[crossed]], [[touching]], [[circle, hole]], [[[(0, 0), (2, 2), (2, 0), (0, 3)]]],
+              [[[(0, 0), (2, 0), (0, 2)]]]]
+    reasons = {r.feature_id: r.reason for r in GO.screen_geometry(shapes_df(spark, shapes), keys=["feature_id"]).collect()}
+    assert reasons == {0: None, 1: "self_crossing", 2: "self_crossing", 3: None, 4: "self_crossing", 5: None}
+
+
+def test_rings_without_area_up_to_rounding_are_degenerate(spark):
+    """Points on a line at real coordinates: the computed area is tiny, not zero."""
+    x, y = -95.3698028, 29.7604267
+    line = [(x + t * 0.0013, y + t * 0.0007) for t in (0, 0.3, 1)]
+    small = [(x, y), (x + 1e-6, y), (x, y + 1e-6)]                    # a tenth of a metre wide
+    shapes = [[[line]], [[small]], [[small]], [[]], None, [[[(x, y), (x + 1, y)]]]]
+    rows = GO.screen_geometry(shapes_df(spark, shapes), keys=["feature_id"])
+    assert "Join" not in rows._jdf.queryExecution().toString()
+    got = {r.feature_id: r for r in rows.collect()}
+    assert [got[i].reason for i in (0, 2, 3, 4, 5)] == ["degenerate", None, "degenerate", "empty", "degenerate"]
+    assert got[0].coords is None and got[0].set_aside is not None and got[2].set_aside is None
 
 
 def test_reproject_layer_round_trip_on_parcels(spark, sf_small):
