@@ -21,6 +21,7 @@ with no record gives no row. A file cut off inside a record raises an error.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -101,8 +102,11 @@ def _records(files: DataFrame, parse, ddl: str, types: list[pa.DataType]) -> Dat
         for batch in batches:
             for content, path in zip(batch["content"], batch["path"]):
                 rows, size = [], 0
+                content = content.as_py()
+                if content[:2] == b"\x1f\x8b":
+                    content = gzip.decompress(content)
                 # Only the name counts, so that moved archives keep their ids.
-                for row in parse(content.as_py(), path.as_py().rpartition("/")[2]):
+                for row in parse(content, path.as_py().rpartition("/")[2]):
                     rows.append(row)
                     size += sum(len(x) for x in row if x)
                     if size > BATCH_BYTES:
@@ -114,12 +118,12 @@ def _records(files: DataFrame, parse, ddl: str, types: list[pa.DataType]) -> Dat
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all ARC files in a folder."""
+    """Records of all ARC files in a folder, compressed or not."""
     return _records(spark.read.format("binaryFile").load(path), parse_arc, ARC_RECORD, _ARC_TYPES)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all WARC files in a folder."""
+    """Records of all WARC files in a folder, compressed or not."""
     return _records(spark.read.format("binaryFile").load(path), parse_warc, WARC_RECORD, _WARC_TYPES)
 
 
@@ -133,7 +137,7 @@ def mark_revisits(records: DataFrame, order: Column) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write ARC records, with `refers_to`, as WARC 1.0 files."""
+    """Write ARC records, with `refers_to`, as compressed WARC 1.0 files."""
     revisit, http = F.col("refers_to").isNotNull(), F.octet_length("http_head") > 0
     fields = [
         ("WARC-Type", F.when(revisit, "revisit").when(http, "response").otherwise("resource")),
@@ -152,4 +156,5 @@ def write_warc(records: DataFrame, path: str) -> None:
     # Binary to string keeps the bytes as they are, UTF-8 or not.
     record = F.concat(head, F.col("http_head").cast("string"),
                       F.when(revisit, "").otherwise(F.col("payload").cast("string")))
-    records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
+    (records.select(record.alias("value")).write.option("zlib.compress.level", "BEST_SPEED")
+     .text(path, compression="gzip", lineSep="\r\n\r\n"))
