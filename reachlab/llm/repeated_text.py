@@ -20,7 +20,6 @@ as equal if their 64-bit hashes are: a chance of one in 10^8 for a suffix among
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
