@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ def all_segmentations(encoder, text):
         return [0.0]
     costs = []
     for end in range(1, len(text) + 1):
-        piece = encoder.matcher.get(text[:end], None)
-        own = piece[1] if piece else encoder.unknown if end == 1 else None
+        piece = encoder.piece[encoder.prefixes.get(text[:end], 0)]
+        own = encoder.cost[piece] if piece >= 0 else encoder.unknown if end == 1 else None
         if own is not None:
             costs += [own + c for c in all_segmentations(encoder, text[end:])]
     return costs
@@ -38,13 +39,33 @@ def test_n_best_equal_all_segmentations(model):
     for n in (1, 2, 5):
         encoder = pieces.Pieces(model, n)
         for text in ["there", "a b", "the cat.", "漢é!", "in\non  it"]:
-            score, best, others = encoder.encode(text)
+            [(score, best, others)] = encoder.encode([text])
             found = [(score, best), *((s, pieces.changed(best, x)) for s, x in others)]
             assert [-s for s, _ in found] == pytest.approx(sorted(all_segmentations(encoder, " " + text))[:n])
             assert len({tuple(ids) for _, ids in found}) == len(found)
             assert all(encoder.decode(ids) == text for _, ids in found)
 
 
+def test_parts_searched_together_equal_single_searches(model):
+    """The joint forward pass finds the costs that the A-star search finds for each part alone."""
+    encoder, r = pieces.Pieces(model, 2), random.Random(3)
+    parts = [" " + "".join(r.choices("etaoinshrdlué漢", k=r.randint(1, 30))) for _ in range(500)] + ["\0", " ", "\ud800"]
+    ids, sizes, gaps = encoder._search_together(parts)
+    for part, own, gap in zip(parts, np.split(ids, np.cumsum(sizes)[:-1]), gaps):
+        found = encoder.search(part, 2)
+        assert b"".join(encoder.text[i] for i in own) == part.encode("utf-8", "surrogatepass")
+        assert encoder.cost[own].sum() == found[0][0]
+        assert gap == (found[1][0] - found[0][0] if len(found) > 1 else pieces.INFINITE)
+
+
+def test_parts_are_forgotten_when_too_many(model, monkeypatch):
+    monkeypatch.setattr(pieces, "KEPT_CHARACTERS", 10)
+    encoder = pieces.Pieces(model)
+    for text in ["some words here", "other words there", "y" * 100 + " some"]:
+        [(_, ids, _)] = encoder.encode([text])
+        assert encoder.decode(ids) == text and encoder.characters == len(text) + 1
+
+
 def test_texts_survive_encoding(spark, model):
     docs = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
     encoded = pieces.encode(docs, model, ["doc_id", "ids"])
