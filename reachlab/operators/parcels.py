@@ -34,6 +34,10 @@ def _county_ids(sources: DataFrame) -> DataFrame:
                           F.coalesce("id_pad", F.lit(DEFAULT_ID_WIDTH)).alias("_width"))
 
 
+def _padded_id(truncate: bool = False):
+    return digits_id("parcel_ref", F.coalesce("_width", F.lit(DEFAULT_ID_WIDTH)), truncate=truncate)
+
+
 def normalize_tax_ids(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame:
     """Account references as digit strings of the county's width.
 
@@ -41,9 +45,7 @@ def normalize_tax_ids(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame
     width. Both are NULL for references with no digit.
     """
     df = parcel_shapes.join(_county_ids(sources), "src", "left")
-    w = F.coalesce("_width", F.lit(DEFAULT_ID_WIDTH))
-    return df.select("feature_id", "src", digits_id("parcel_ref", w).alias("tax_id"),
-                     digits_id("parcel_ref", w, truncate=True).alias("tax_id_cut"))
+    return df.select("feature_id", "src", _padded_id().alias("tax_id"), _padded_id(truncate=True).alias("tax_id_cut"))
 
 
 def filter_residential(parcel_shapes: DataFrame) -> DataFrame:
@@ -86,12 +88,28 @@ def load_residential_parcels(parcel_shapes: DataFrame, records: DataFrame, sourc
     return with_roll.select(*PARCEL_COLS).unionByName(_own_code_rows(shapes).select(*PARCEL_COLS))
 
 
+def roll_match_report(parcel_shapes: DataFrame, accounts: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per county with a roll: its shapes, those without an id, those whose id is an account of the roll, and the same for accounts.
+
+    Shapes are counted per id before they meet the accounts, so an id that
+    many shapes share costs one row.
+    """
+    shapes = (parcel_shapes.join(_county_ids(sources), "src").groupBy("src", _padded_id().alias("tax_id"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    met = shapes.join(accounts.withColumn("known", F.lit(True)), ["src", "tax_id"], "full")
+    counts = {"shapes": F.sum("n"), "shapes_without_id": F.sum(F.when(F.col("tax_id").isNull(), F.col("n"))),
+              "shapes_matched": F.sum(F.when(F.col("known"), F.col("n"))), "accounts": F.count("known"),
+              "accounts_matched": F.count_if(F.col("known") & F.col("n").isNotNull())}
+    found = met.groupBy("src").agg(*[c.alias(name) for name, c in counts.items()])
+    return (sources.where("has_roll").select(F.col("county").alias("src")).join(found, "src", "left")
+            .select("src", *[F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in counts]))
+
+
 def dedup_parcels(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame:
     """Of shapes with equal tax id and equal geohash (any county), keep the
     lowest feature_id; shapes lacking either key are all kept."""
-    ids = normalize_tax_ids(parcel_shapes, sources).select("feature_id", "tax_id")
-    df = (parcel_shapes.select("feature_id", "src", "coords").join(ids, "feature_id")
-          .select("feature_id", "src", "tax_id", G.bbox_geohash("coords").alias("geohash")))
+    df = (parcel_shapes.join(_county_ids(sources), "src", "left")
+          .select("feature_id", "src", _padded_id().alias("tax_id"), G.bbox_geohash("coords").alias("geohash")))
     keyed = F.col("tax_id").isNotNull() & F.col("geohash").isNotNull()
     group = F.when(keyed, F.struct(F.col("tax_id").alias("t"), F.col("geohash").alias("g"),
                                    F.lit(None).cast("bigint").alias("f"))).otherwise(

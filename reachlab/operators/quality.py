@@ -28,14 +28,14 @@ def profile_field_offsets(roll_lines: DataFrame, parcel_shapes: DataFrame, sourc
     id set; occurrences of one id in one line are then thinned greedily.
     """
     counties = sources.where(F.col("layout") == layout).select(F.col("county").alias("src"))
-    ids = (parcel_shapes.join(F.broadcast(counties), "src", "left_semi")
+    ids = (parcel_shapes.join(counties, "src", "left_semi")
            .select("src", F.regexp_replace(F.regexp_replace("parcel_ref", r"[^0-9]", ""), r"^0+", "").alias("id"))
            .where(F.length("id") >= min_digits).distinct())
     bounds = ids.agg(F.min(F.length("id")).alias("lo"), F.max(F.length("id")).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return roll_lines.sparkSession.createDataFrame([], "src string, file_name string, end_offset int, n bigint")
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    lines = (roll_lines.join(F.broadcast(counties), "src", "left_semi")
+    lines = (roll_lines.join(counties, "src", "left_semi")
              .select("src", "file_name", "line_id", strip("line").alias("s"))
              .where(F.col("s").contains(marker)))
     n = F.length("s")

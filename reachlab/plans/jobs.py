@@ -19,6 +19,7 @@ from reachlab.operators.quality import profile_field_offsets as _profile_offsets
 from reachlab.plans.study import Study
 from reachlab.session import run_dir
 from reachlab.sources import catchments as C
+from reachlab.sources import raw_files
 from reachlab.sources import reports as RF
 from reachlab.sources import rolls
 from reachlab.sources.config import read_sources as _read_sources
@@ -80,6 +81,30 @@ def roll_records(spark: SparkSession, base: str) -> DataFrame:
     return rolls.roll_records(_raw(spark, base, "roll_lines"), _sources(spark, base))
 
 
+def read_roll_files(spark: SparkSession, base: str) -> DataFrame:
+    """Residential roll records, parsed from the roll files as downloaded; their lines are stored first, as each layout reads them."""
+    files = _raw(spark, base, "source_files")
+    sources = raw_files.county_configuration(files)
+    lines = _save(spark, "roll_file_lines", raw_files.roll_file_lines(files, sources))
+    return rolls.roll_records(lines, sources).withColumn("src", F.substring_index("src", "/", -1))
+
+
+def read_campus_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Campus directory from its CSV files as downloaded."""
+    return raw_files.read_campus_csv(_raw(spark, base, "source_files"))
+
+
+def read_survey_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Clean survey measures per tract from the CSV files as downloaded; fails on repeated tracts."""
+    return raw_files.read_survey_csv(_raw(spark, base, "source_files"))
+
+
+def roll_match_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per county, how many parcel shapes and roll accounts find each other."""
+    sources = _sources(spark, base)
+    return P.roll_match_report(_shapes(spark, base), rolls.roll_accounts(_raw(spark, base, "roll_lines"), sources), sources)
+
+
 def load_facilities(spark: SparkSession, base: str) -> DataFrame:
     """Typed campus table, stored."""
     return _save(spark, "facilities", _load_facilities(_raw(spark, base, "campuses")))
@@ -146,7 +171,7 @@ def read_polygon_layers(spark: SparkSession, base: str) -> DataFrame:
     MultiPolygon, bounding box).
     """
     src = _sources(spark, base).select(F.col("county").alias("src"), "id_field", "use_code_field")
-    parcels = (_raw(spark, base, "parcel_shapes").join(F.broadcast(src), "src", "left")
+    parcels = (_raw(spark, base, "parcel_shapes").join(src, "src", "left")
                .select(F.lit("parcels").alias("layer"), "src", F.col("feature_id").cast("string").alias("feature"),
                        F.create_map(F.coalesce("id_field", F.lit("id")), F.col("parcel_ref"),
                                     F.coalesce("use_code_field", F.lit("use_code")), F.col("land_use"))

@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from reachlab.functions.text import sector_code
 
+#: Columns of the campus directory and their types.
+CAMPUS_COLUMNS = {
+    "unitid_ipeds": "bigint", "opeid8": "bigint", "Name": "string", "sector": "string", "campus_type": "string",
+    "Address": "string", "City": "string", "zip": "string",
+    "Latitude": "double", "Longitude": "double", "AccuracyScore": "double",
+}
+
 
 def load_facilities(campuses: DataFrame) -> DataFrame:
     """Typed facility rows: normalized sector code, campus type, point and zip5.

@@ -34,8 +34,8 @@ CSV_COLUMN_PAIRS = [
     ("QuickRefID", "StateCode"),
     ("ACCOUNT_NUM", "V_LAND_SPTD_CDX"),
 ]
-# A comma outside double quotes: an even number of quotes follows it.
-CSV_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field with the comma before it. Quotes count only where they enclose a whole field.
+CSV_FIELD = r',(?:\s*+"(?:[^"]++|"")*+"\s*+(?=,|\z)|[^,]*+)'
 
 # Fixed-width rolls: 1-based (start, length) of the id and the use code.
 FIXED_LAYOUTS = {
@@ -53,8 +53,7 @@ OUT_COLS = ["src", "file_name", "line_no", "tax_id", "use_code", "units"]
 
 def _lines_of(roll_lines: DataFrame, sources: DataFrame, layouts: list[str]) -> DataFrame:
     cfg = sources.where(F.col("layout").isin(layouts)).select(F.col("county").alias("src"), "layout")
-    # one row per county: a small dimension
-    return roll_lines.join(F.broadcast(cfg), "src")
+    return roll_lines.join(cfg, "src")
 
 
 def _record(df: DataFrame, id_col, code_col, units_col=None) -> DataFrame:
@@ -82,9 +81,9 @@ def read_roll_delimited(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:
 def _csv_fields(col) -> F.Column:
     """Fields of a CSV line: commas inside quotes do not split; a quoted
     field loses its quotes and a doubled quote becomes one."""
-    quoted = r'^\s*"(.*)"\s*$'
-    return F.transform(F.split(col, CSV_SEPARATOR, -1), lambda f: F.when(
-        f.rlike(quoted), F.replace(F.regexp_extract(f, quoted, 1), F.lit('""'), F.lit('"'))).otherwise(f))
+    quoted = r'(?s)^,\s*"(.*)"\s*\z'
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(CSV_FIELD), F.lit(0)), lambda f: F.when(
+        f.rlike(quoted), F.replace(F.regexp_extract(f, quoted, 1), F.lit('""'), F.lit('"'))).otherwise(F.substr(f, F.lit(2))))
 
 
 def read_roll_csv(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def read_roll_csv(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:
         id_pos = F.when(both, F.array_position("_h", id_name)).otherwise(id_pos)
         code_pos = F.when(both, F.array_position("_h", code_name)).otherwise(code_pos)
     cols = header.select("src", "file_name", id_pos.alias("_id"), code_pos.alias("_code")).where("_id > 0")
-    data = lines.where(F.col("line_no") > 1).join(F.broadcast(cols), ["src", "file_name"])
+    data = lines.where(F.col("line_no") > 1).join(cols, ["src", "file_name"])
     return _record(data, F.get("_f", (F.col("_id") - 1).cast("int")),
                    F.get("_f", (F.col("_code") - 1).cast("int")))
 
@@ -116,6 +115,17 @@ def read_roll_fixed_width(roll_lines: DataFrame, sources: DataFrame) -> DataFram
     return _record(df, id_col, code_col)
 
 
+def _report_heading():
+    heading = F.lit(True)
+    for marker in REPORT_HEADING_MARKERS:
+        heading = heading & F.col("line").contains(marker)
+    return heading
+
+
+def _heading_account():
+    return F.split(strip("line"), r"\s+").getItem(0)
+
+
 def read_roll_report(roll_lines: DataFrame, sources: DataFrame, block: int = 4096) -> DataFrame:
     """Printed reports: a heading gives the account; the first residential code
     on the code lines after it (before the next heading) gives the use code.
@@ -123,13 +133,11 @@ def read_roll_report(roll_lines: DataFrame, sources: DataFrame, block: int = 409
     line_no is the heading's; headings with no residential code give nothing.
     """
     df = _lines_of(roll_lines, sources, ["report"])
-    heading = F.lit(True)
-    for marker in REPORT_HEADING_MARKERS:
-        heading = heading & F.col("line").contains(marker)
+    heading = _report_heading()
     headings = df.where(heading).select(
         "src", "file_name", "line_no",
         F.struct(F.col("line_no").alias("h_line"),
-                 F.split(strip("line"), r"\s+").getItem(0).alias("account")).alias("head"))
+                 _heading_account().alias("account")).alias("head"))
     codes = (df.where(~heading & F.col("line").rlike(REPORT_CODES_PATTERN))
              .select("src", "file_name", "line_no",
                      F.split(F.regexp_extract("line", REPORT_CODES_PATTERN, 1), ",").alias("_parts")))
@@ -152,9 +160,19 @@ def read_all_layouts(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:
             .unionByName(read_roll_report(roll_lines, sources)))
 
 
+def roll_accounts(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:
+    """Distinct accounts (src, tax_id) of every roll, whatever their use; in printed reports those of all headings."""
+    headings = _lines_of(roll_lines, sources, ["report"]).where(_report_heading())
+    records = (read_roll_delimited(roll_lines, sources)
+               .unionByName(read_roll_csv(roll_lines, sources))
+               .unionByName(read_roll_fixed_width(roll_lines, sources))
+               .unionByName(_record(headings, _heading_account(), F.lit(""))))
+    return records.where(F.col("tax_id").isNotNull()).select("src", "tax_id").distinct()
+
+
 def roll_records(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:
     """Residential records of every county's roll, under the county's rule."""
     rules = sources.select(F.col("county").alias("src"),
                            F.coalesce("residential_rule", F.lit("default")).alias("_rule"))
-    recs = read_all_layouts(roll_lines, sources).join(F.broadcast(rules), "src")
+    recs = read_all_layouts(roll_lines, sources).join(rules, "src")
     return recs.where(is_residential("use_code", F.col("_rule"))).select(*OUT_COLS)

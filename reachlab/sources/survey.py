@@ -57,16 +57,20 @@ def attach_tract_stats(tract_shapes: DataFrame, survey: DataFrame) -> DataFrame:
     return tracts.join(survey.select("tract", *cols), "tract", "left").select("tract", "county_fips", *cols)
 
 
+def check_tract_ids(tract_survey: DataFrame) -> None:
+    """Raise DuplicateTractError if any tract id repeats (one small aggregate action)."""
+    n, first = duplicate_keys(tract_survey).agg(F.count(F.lit(1)), F.min("tract")).first()
+    if n:
+        raise DuplicateTractError(f"{n} survey tract ids are repeated, the first is {first}")
+
+
 def load_tract_stats(tract_survey: DataFrame, tract_shapes: DataFrame, check: bool = True) -> DataFrame:
     """Cleaned survey measures attached to tract shapes.
 
-    With `check`, first verifies that no tract id repeats and raises
-    DuplicateTractError otherwise (one small aggregate action).
+    With `check`, first verifies that no tract id repeats.
     """
     if check:
-        n, first = duplicate_keys(tract_survey).agg(F.count(F.lit(1)), F.min("tract")).first()
-        if n:
-            raise DuplicateTractError(f"{n} survey tract ids are repeated, the first is {first}")
+        check_tract_ids(tract_survey)
     return attach_tract_stats(tract_shapes, clean_survey(tract_survey))
 
 
