@@ -19,7 +19,7 @@ from reachlab.operators.quality import profile_field_offsets as _profile_offsets
 from reachlab.plans.study import Study
 from reachlab.session import run_dir
 from reachlab.sources import catchments as C
-from reachlab.sources import raw_files
+from reachlab.sources import layers, raw_files
 from reachlab.sources import reports as RF
 from reachlab.sources import rolls
 from reachlab.sources.config import read_sources as _read_sources
@@ -163,26 +163,24 @@ def pending_catchments(spark: SparkSession, base: str) -> DataFrame:
     return C.pending_catchments(fac, _raw(spark, base, "catchment_files"))
 
 
+def _layers(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the polygon layers with their coordinate system; the paths of damaged layers are stored aside."""
+    files = _raw(spark, base, "source_files")
+    parsed = _save(spark, "layers", layers.parse_layers(files))
+    _save(spark, "layers_damaged", parsed.where(F.col("fault").isNotNull()).select("path", "fault"))
+    return layers.named_layers(parsed, files)
+
+
 def read_polygon_layers(spark: SparkSession, base: str) -> DataFrame:
-    """Parcel and tract layers as one multipolygon table with their attributes.
+    """Parcel and tract layers as downloaded, as one multipolygon table with their ids and use codes."""
+    return _layers(spark, base).select(layers.LAYER_COLUMNS)
 
-    Parcels carry their county's configured id and use-code fields; tracts
-    their geoid and county codes. Shapes are standardized (closed rings,
-    MultiPolygon, bounding box).
-    """
-    src = _sources(spark, base).select(F.col("county").alias("src"), "id_field", "use_code_field")
-    parcels = (_raw(spark, base, "parcel_shapes").join(src, "src", "left")
-               .select(F.lit("parcels").alias("layer"), "src", F.col("feature_id").cast("string").alias("feature"),
-                       F.create_map(F.coalesce("id_field", F.lit("id")), F.col("parcel_ref"),
-                                    F.coalesce("use_code_field", F.lit("use_code")), F.col("land_use"))
-                       .alias("attributes"), "coords"))
-    tracts = (_raw(spark, base, "tract_shapes")
-              .select(F.lit("tracts").alias("layer"), F.concat("statefp", "countyfp").alias("src"),
-                      F.col("geoid").alias("feature"),
-                      F.create_map(F.lit("geoid"), "geoid", F.lit("statefp"), "statefp", F.lit("countyfp"),
-                                   "countyfp", F.lit("namelsad"), "namelsad").alias("attributes"), "coords"))
-    layers = parcels.unionByName(tracts)
-    return GO.standardize_geometry(layers, keys=["layer", "src", "feature", "attributes"])
+
+def reproject_layer(spark: SparkSession, base: str) -> DataFrame:
+    """Parcel and tract layers as downloaded, in longitude and latitude; paths of unknown projection are stored aside."""
+    degrees, unknown = layers.layers_in_degrees(_layers(spark, base))
+    _save(spark, "layers_unprojected", unknown)
+    return degrees
 
 
 # --------------------------------------------------- parcel geometry ----

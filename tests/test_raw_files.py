@@ -1,16 +1,17 @@
 """Files as downloaded, and the checks of report files. All records are made up for the tests."""
 
 import json
+import struct
 
 import pytest
 from pyspark.sql import functions as F
 
 from reachlab.operators import parcels as P
 from reachlab.operators.geometry import project_layer, reproject_layer
-from reachlab.sources import catchments, raw_files, rolls, survey
+from reachlab.sources import catchments, layers, raw_files, rolls, survey
 from reachlab.sources import reports as RF
 from reachlab.sources.config import read_sources
-from tests.conftest import SHAPE
+from tests.conftest import SHAPE, square
 
 CONF = {"tabby": {"active": True, "bldg": {"py_args": "building_res.txt gone.txt", "layout": "tab"}},
         "commas": {"active": False, "bldg": {"py_args": "roll.csv", "layout": "csv"}},
@@ -96,3 +97,43 @@ def test_projection_equals_printed_example(spark):
     layer = project_layer(spark.createDataFrame([("s", [[[(-75.0, 35.0)]]])], f"src string, coords {SHAPE}"), clarke)
     assert tuple(layer.first().coords[0][0][0]) == pytest.approx((1894410.9, 1564649.5), abs=0.1)
     assert tuple(reproject_layer(layer, {"s": clarke}).first().coords[0][0][0]) == pytest.approx((-75.0, 35.0))
+
+
+def shapefile(shapes):
+    """Shapes as lists of rings, or None, in the shapefile format."""
+    records = b""
+    for k, rings in enumerate(shapes, 1):
+        body = struct.pack("<i", 0)
+        if rings is not None:
+            starts = [sum(map(len, rings[:i])) for i in range(len(rings))]
+            points = [v for ring in rings for point in ring for v in point]
+            body = struct.pack(f"<i4d2i{len(rings)}i{len(points)}d", 5, 0, 0, 0, 0, len(rings), len(points) // 2, *starts, *points)
+        records += struct.pack(">2i", k, len(body) // 2) + body
+    return struct.pack(">i", 9994).ljust(100, b"\0") + records
+
+
+def attribute_table(name, values):
+    field = name.encode().ljust(11, b"\0") + b"C" + bytes(4) + bytes([8]) + bytes(15)
+    return struct.pack("<4xIHH20x", len(values), 65, 9) + field + b"\r" + b"".join(b" " + v.encode().ljust(8) for v in values)
+
+
+def test_polygon_layers(spark):
+    outer, inner = square(0, 0, 10, 10, clockwise=True), square(4, 4, 6, 6, clockwise=True)
+    hole, island_hole = square(3, 3, 7, 7), square(5, 5, 5.5, 5.5)
+    conf = {"a": {"shp": {"id_field": "REF"}}, "b": {"shp": {"id_field": "REF"}}, "c": {"shp": {"id_field": "REF"}}}
+    degrees = 'GEOGCS["G",SPHEROID["GRS",6378137.0,298.257222101],UNIT["Degree",0.0174532925199433]]'
+    good = shapefile([[island_hole, outer, hole, inner], None, [hole]])
+    raw = files(spark, {"parcel-conf.json": json.dumps(conf), "a/x.shp": good, "a/x.dbf": attribute_table("REF", [" 7", "", "9"]), "a/x.prj": degrees,
+                        "b/y.shp": good[:-8], "b/y.dbf": attribute_table("REF", ["1", "2", "3"]), "c/z.shp": good,
+                        "tracts/t.shp": shapefile([[outer]]), "tracts/t.dbf": attribute_table("GEOID", ["48"])})
+    parsed = layers.parse_layers(raw)
+    assert {r.path for r in parsed.where("fault is not null").collect()} == {"d0/b/y.shp", "d0/c/z.shp"}
+    named = layers.named_layers(parsed, raw)
+    rows = {(r.src, r.record_no): r for r in named.collect()}
+    shape = [[[tuple(v) for v in ring] for ring in polygon] for polygon in rows["a", 1].coords]
+    assert shape == [[outer, hole], [inner, island_hole]]
+    assert [(rows["a", k].ref, rows["a", k].layer) for k in (1, 2, 3)] == [("7", "parcels"), (None, "parcels"), ("9", "parcels")]
+    assert rows["a", 2].coords is None and len(rows["a", 3].coords) == 1
+    assert (rows["tracts", 1].ref, rows["tracts", 1].layer) == ("48", "tracts")
+    found, unknown = layers.layers_in_degrees(named)
+    assert found.count() == 3 and [r.path for r in unknown.collect()] == ["d0/tracts/t.shp"]
