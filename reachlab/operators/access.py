@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlab.functions.text import FOUR_YEAR_SECTORS
-from reachlab.operators.spatial_join import choose_cell_size, locate_points
+from reachlab.operators.spatial_join import Grid, locate_points
 from reachlab.sources.catchments import ANALYSIS_MINUTES, MODE_PROVIDERS
 
 CAMPUS_TYPES = ["all", "main", "branch"]
@@ -77,16 +77,14 @@ def catchment_polygons(loaded: DataFrame) -> DataFrame:
 
 
 def reach_pairs(parcels: DataFrame, polygons: DataFrame, carry: list[str] | None = None,
-                cell: float | None = None) -> DataFrame:
+                grid: Grid | None = None) -> DataFrame:
     """Every (parcel, catchment) pair whose catchment covers the parcel centre.
 
     Output: parcel_id, carried parcel columns, catchment key, inside, boundary.
     """
     carry = carry or []
     pts = parcels.where(F.col("ctr_x").isNotNull()).select("parcel_id", *carry, "ctr_x", "ctr_y")
-    if cell is None:
-        cell = choose_cell_size(polygons)
-    return locate_points(pts, polygons, ["parcel_id", *carry], CATCHMENT_KEY, cell=cell)
+    return locate_points(pts, polygons, ["parcel_id", *carry], CATCHMENT_KEY, grid=grid)
 
 
 def campus_multiplicity(facilities: DataFrame) -> DataFrame:

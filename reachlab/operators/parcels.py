@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reachlab.functions import geometry as G
 from reachlab.functions.text import digits_id, is_residential, normalize_code
 from reachlab.operators import geometry as GO
-from reachlab.operators.spatial_join import choose_cell_size, locate_points
+from reachlab.operators.spatial_join import Grid, locate_points
 from reachlab.sources.config import DEFAULT_ID_WIDTH
 
 # Size rule: parcels above this many square degrees (about 0.32 km2 at 30N)
@@ -134,9 +134,9 @@ def size_rule_drops(max_area: float = MAX_AREA, exempt: str = MULTIFAMILY_PREFIX
 
 
 def geohashed_shapes(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame:
-    """Active counties' shapes with tax id, roll flag, bounding-box geohash and area."""
+    """Active counties' shapes with tax id, roll flag, bounding-box geohash and area, but without their coordinates."""
     return (keyed_shapes(parcel_shapes, sources)
-            .withColumns({"geohash": G.bbox_geohash("coords"), "area": G.area("coords")}))
+            .withColumns({"geohash": G.bbox_geohash("coords"), "area": G.area("coords")}).drop("coords"))
 
 
 def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFrame,
@@ -149,7 +149,8 @@ def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFra
     first roll record of its account). Rows lacking a key all survive.
     parcel_id is the feature_id, or a negative id for the rare extra rows of
     a key-less shape with several roll records. `shapes` may pass a stored
-    `geohashed_shapes` table, which three branches below read.
+    `geohashed_shapes` table, which three branches below read. Survivors are
+    chosen without coordinates, which they get back by feature_id at the end.
     """
     if shapes is None:
         shapes = geohashed_shapes(parcel_shapes, sources)
@@ -167,7 +168,7 @@ def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFra
                   .join(records.select("src", "tax_id", "use_code", "units"), ["src", "tax_id"])
                   .withColumn("_multi", F.lit(True)))
     own = _own_code_rows(shapes).withColumn("_multi", F.lit(False))
-    cols = [*PARCEL_COLS, "geohash", "area", "_multi"]
+    cols = [*[c for c in PARCEL_COLS if c != "coords"], "geohash", "area", "_multi"]
     rows = one_each.select(*cols).unionByName(every_pair.select(*cols)).unionByName(own.select(*cols))
 
     rows = rows.withColumn("_uid", F.when(F.col("_multi"), F.monotonically_increasing_id()))
@@ -177,15 +178,14 @@ def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFra
         F.struct(F.lit(None).cast("string").alias("t"), F.lit(None).cast("string").alias("g"),
                  F.col("feature_id").alias("f"), F.col("_uid").alias("u")))
     survivors = (rows.groupBy(group.alias("_g"))
-                 .agg(F.min(F.struct("feature_id", "_uid", "src", "tax_id", "use_code", "units", "area", "coords"))
-                      .alias("r"))
+                 .agg(F.min(F.struct("feature_id", "_uid", "src", "tax_id", "use_code", "units", "area")).alias("r"))
                  .select("r.*")
                  .withColumn("parcel_id", F.when(F.col("_uid").isNull(), F.col("feature_id"))
                              .otherwise(-1 - F.col("_uid"))))
     drops = size_rule_drops(max_area, exempt)
     audit = deletion_audit(survivors.withColumn("_dropped", drops))
-    kept = survivors.where(~drops).select("parcel_id", "feature_id", "src", "tax_id", "use_code", "units",
-                                          "area", "coords")
+    kept = (survivors.where(~drops).join(parcel_shapes.select("feature_id", "coords"), "feature_id")
+            .select("parcel_id", "feature_id", "src", "tax_id", "use_code", "units", "area", "coords"))
     return kept, audit
 
 
@@ -198,21 +198,18 @@ def deletion_audit(flagged: DataFrame) -> DataFrame:
 
 
 def assign_tracts(points: DataFrame, tracts: DataFrame, key: str = "feature_id",
-                  cell: float | None = None) -> DataFrame:
+                  grid: Grid | None = None) -> DataFrame:
     """The tract covering each point (boundary included; lowest geoid on ties).
 
     points: key, ctr_x, ctr_y. tracts: geoid, coords. Points covered by no
     tract get NULL. One row per point.
     """
-    polys = tracts.select("geoid", "coords")
-    if cell is None:
-        cell = choose_cell_size(polys)
-    hits = (locate_points(points.select(key, "ctr_x", "ctr_y"), polys, [key], ["geoid"], cell=cell)
+    hits = (locate_points(points.select(key, "ctr_x", "ctr_y"), tracts.select("geoid", "coords"), [key], ["geoid"], grid=grid)
             .groupBy(key).agg(F.min("geoid").alias("tract")))
     return points.select(key).join(hits, key, "left")
 
 
-def apportion_parcels(cleaned: DataFrame, tract_shapes: DataFrame, cell: float | None = None,
+def apportion_parcels(cleaned: DataFrame, tract_shapes: DataFrame, grid: Grid | None = None,
                       stage=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Screen, locate and apportion cleaned parcels.
 
@@ -233,7 +230,7 @@ def apportion_parcels(cleaned: DataFrame, tract_shapes: DataFrame, cell: float |
     quarantined = screened.where(F.col("status") == "quarantined").select(
         "parcel_id", "feature_id", "src", "reason", F.col("set_aside").alias("coords"))
     located = screened.where(F.col("status") == "ok").drop("status", "reason", "set_aside")
-    tracts = assign_tracts(located, tract_shapes, key="parcel_id", cell=cell)
+    tracts = assign_tracts(located, tract_shapes, key="parcel_id", grid=grid)
     placed = located.join(tracts, "parcel_id")
     tract_area = (placed.where(F.col("tract").isNotNull()).groupBy("tract")
                   .agg(F.sum("area").alias("residential_area"), F.count(F.lit(1)).alias("n_parcels")))

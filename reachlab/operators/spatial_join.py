@@ -4,25 +4,31 @@ A range condition alone would plan as a nested-loop join costing points x
 polygons. Instead (after Patel and DeWitt, "Partition Based Spatial-Merge
 Join", 1996) both sides get grid-cell keys and meet in an ordinary equi-join:
 
-1. each point gets its one cell, `(floor(x / cell), floor(y / cell))`;
-2. each polygon is exploded to the cells its bounding box touches, keeping
+1. the grid has levels, each with cells four times as wide as the one before;
+   a polygon uses the finest level on which it spans at most SPAN cells, so
+   no polygon, however wide, has more than (SPAN + 1) ** 2 cells;
+2. each point gets its one cell on every level,
+   `(floor(x / cell), floor(y / cell))`;
+3. each polygon is exploded to the cells its bounding box touches, keeping
    for every cell only the edges that can matter there: edges in the cell's
    row band that reach the cell or lie to its right (a ray towards +x can
    cross no others);
-3. a cell that no edge touches lies wholly inside or wholly outside; it is
+4. a cell that no edge touches lies wholly inside or wholly outside; it is
    decided once (outside cells are dropped, inside cells carry no edges);
-4. remaining pairs are classified exactly (Hormann and Agathos 2001, via
+5. remaining pairs are classified exactly (Hormann and Agathos 2001, via
    cross products): `boundary` when the point is on an edge or vertex,
    `inside` when the crossing count is odd.
 
-A point has one cell, so no pair appears twice. The join is a plain equi-join:
+A point has one cell on the level of a polygon, so no pair appears twice. The join is a plain equi-join:
 adaptive execution broadcasts the cell table when its measured size is small
 and otherwise shuffles both sides on the cell, splitting dense cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlab.functions.geometry import bbox, point_position, shape_edges
@@ -30,34 +36,51 @@ from reachlab.functions.geometry import bbox, point_position, shape_edges
 # Relative slack when deciding that no edge touches a cell, so float rounding
 # in the cell arithmetic can only send a cell down the exact path.
 _EPS = 1e-9
+#: Cells that a polygon spans at most in each direction, but for one more at an end.
+SPAN = 16
+#: Width of a cell in cells of the level before.
+STEP = 4
+
+
+class Grid(NamedTuple):
+    """Width of the finest cells, and the number of levels."""
+
+    cell: float
+    levels: int = 1
+
+
+def _extent(coords: str) -> Column:
+    b = bbox(coords)
+    return F.greatest(b["xmax"] - b["xmin"], b["ymax"] - b["ymin"])
 
 
-def choose_cell_size(polygons: DataFrame, coords: str = "coords", per_side: int = 8) -> float:
-    """A cell size giving each polygon about per_side x per_side cells.
+def choose_grid(polygons: DataFrame, coords: str = "coords") -> Grid:
+    """A grid on which the median polygon spans half of SPAN cells and the widest no more than SPAN.
 
     Runs one small aggregate over the polygon side (returns one row).
     """
-    b = bbox(coords)
-    row = (polygons.select(F.greatest(b["xmax"] - b["xmin"], b["ymax"] - b["ymin"]).alias("ext"))
-           .agg(F.percentile_approx("ext", 0.5).alias("ext")).first())
-    ext = row["ext"] if row and row["ext"] else None
-    if not ext or ext <= 0:
-        return 0.01
-    return float(ext) / per_side
+    median, widest = polygons.select(_extent(coords).alias("ext")).agg(F.percentile_approx("ext", 0.5), F.max("ext")).first()
+    cell = 2 * median / SPAN if median else 0.01
+    levels = 1
+    while widest and widest > SPAN * cell * STEP ** (levels - 1):
+        levels += 1
+    return Grid(cell, levels)
 
 
-def polygon_cells(polygons: DataFrame, keys: list[str], cell: float, coords: str = "coords") -> DataFrame:
-    """Explode polygons to (keys..., cx, cy, interior, edges) grid rows.
+def polygon_cells(polygons: DataFrame, keys: list[str], grid: Grid, coords: str = "coords") -> DataFrame:
+    """Explode polygons to (keys..., level, cx, cy, interior, edges) grid rows.
 
     `interior` rows lie wholly inside the polygon and carry no edges; cells
     wholly outside are dropped.
     """
     b = bbox(coords)
-    base = (polygons.select(*keys, shape_edges(coords).alias("edges"),
+    level = sum(((_extent(coords) > SPAN * grid.cell * STEP ** k).cast("int") for k in range(grid.levels - 1)), F.lit(0))
+    base = (polygons.select(*keys, shape_edges(coords).alias("edges"), level.alias("level"),
                             b["xmin"].alias("_x0"), b["ymin"].alias("_y0"),
                             b["xmax"].alias("_x1"), b["ymax"].alias("_y1"))
-            .where(F.col("_x0").isNotNull() & (F.size("edges") > 0)))
-    eps = cell * _EPS
+            .where(F.col("_x0").isNotNull() & (F.size("edges") > 0))
+            .withColumn("_cell", _cell_width(grid, F.col("level"))))
+    cell, eps = F.col("_cell"), F.col("_cell") * _EPS
     rows = (base
             .withColumn("cy", F.explode(F.sequence(F.floor(F.col("_y0") / cell), F.floor(F.col("_y1") / cell))))
             .withColumn("row_edges", F.filter(
@@ -72,34 +95,35 @@ def polygon_cells(polygons: DataFrame, keys: list[str], cell: float, coords: str
     return (rows
             .withColumn("_touched", touched)
             .where(F.col("_touched") | centre["inside"])
-            .select(*keys, F.col("cx").cast("long").alias("cx"), F.col("cy").cast("long").alias("cy"),
+            .select(*keys, "level", F.col("cx").cast("long").alias("cx"), F.col("cy").cast("long").alias("cy"),
                     (~F.col("_touched")).alias("interior"),
                     F.when(F.col("_touched"), near).alias("edges")))
 
 
-def point_cells(points: DataFrame, x: str, y: str, cell: float) -> DataFrame:
-    return points.withColumns({"cx": F.floor(F.col(x) / cell).cast("long"),
-                               "cy": F.floor(F.col(y) / cell).cast("long")})
+def _cell_width(grid: Grid, level: Column) -> Column:
+    return F.get(F.array(*[F.lit(float(grid.cell * STEP ** k)) for k in range(grid.levels)]), level)
+
+
+def point_cells(points: DataFrame, x: str, y: str, grid: Grid) -> DataFrame:
+    """Each point with its cell on every level: level, cx, cy."""
+    def cell(k: int) -> Column:
+        width = float(grid.cell * STEP ** k)
+        return F.struct(F.lit(k).alias("level"), F.floor(F.col(x) / width).cast("long").alias("cx"),
+                        F.floor(F.col(y) / width).cast("long").alias("cy"))
+    return points.select("*", F.inline(F.array(*map(cell, range(grid.levels)))))
 
 
 def locate_points(points: DataFrame, polygons: DataFrame, point_cols: list[str], polygon_keys: list[str],
-                  x: str = "ctr_x", y: str = "ctr_y", cell: float | None = None,
-                  coords: str = "coords", cells: DataFrame | None = None) -> DataFrame:
+                  x: str = "ctr_x", y: str = "ctr_y", grid: Grid | None = None, coords: str = "coords") -> DataFrame:
     """Every (point, polygon) pair whose polygon covers the point.
 
     Output: point_cols, polygon_keys, `inside` (strictly inside) and
     `boundary` (on an edge or vertex). Pairs with neither are dropped, so
     `intersects` is every row and `contains` is `inside & ~boundary`.
     """
-    if cells is None:
-        if cell is None:
-            cell = choose_cell_size(polygons, coords)
-        cells = polygon_cells(polygons, polygon_keys, cell, coords)
-    elif cell is None:
-        raise ValueError("cell size is required with precomputed cells")
-    pts = point_cells(points.select(*point_cols, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull()),
-                      x, y, cell)
-    pairs = pts.join(cells, ["cx", "cy"], "inner")
+    grid = grid or choose_grid(polygons, coords)
+    pts = point_cells(points.select(*point_cols, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull()), x, y, grid)
+    pairs = pts.join(polygon_cells(polygons, polygon_keys, grid, coords), ["level", "cx", "cy"])
     pos = point_position(F.col(x), F.col(y), F.col("edges"))
     return (pairs
             .withColumn("boundary", F.when(F.col("interior"), F.lit(False)).otherwise(pos["boundary"]))

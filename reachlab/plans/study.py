@@ -20,7 +20,7 @@ from reachlab.operators import access as A
 from reachlab.operators import geometry as GO
 from reachlab.operators import parcels as P
 from reachlab.operators import reports as R
-from reachlab.operators.spatial_join import choose_cell_size
+from reachlab.operators.spatial_join import Grid, choose_grid
 from reachlab.session import run_dir
 from reachlab.sources import catchments as C
 from reachlab.sources import rolls
@@ -117,14 +117,14 @@ class Study:
         return A.catchment_polygons(self.catchments_loaded)
 
     @cached_property
-    def cell(self) -> float:
-        return choose_cell_size(self.polygons)
+    def grid(self) -> Grid:
+        return choose_grid(self.polygons)
 
     # ----------------------------------------------------------- access --
     def pairs(self, polygons: DataFrame | None = None) -> DataFrame:
         """Parcel-catchment hits carrying each parcel's tract and weight."""
         return A.reach_pairs(self.apportioned, self.polygons if polygons is None else polygons,
-                             carry=["tract", "tract_pct"], cell=self.cell)
+                             carry=["tract", "tract_pct"], grid=self.grid)
 
     @cached_property
     def domain(self) -> DataFrame:

@@ -130,13 +130,13 @@ def feature_json(df: DataFrame) -> Column:
         F.struct("unitid_ipeds", "opeid8", "provider", "mode", "minutes").alias("properties")))
 
 
-def write_catchments(catchments: DataFrame, root: str) -> list[str]:
+def write_catchments(catchments: DataFrame, root: str) -> None:
     """One Feature file per row at provider/unitid-opeid8-mode-minutes.geojson."""
     out = catchments.select(
         catchment_path(F.col("provider"), F.col("unitid_ipeds"), F.col("opeid8"), F.col("mode"),
                        F.col("minutes")).alias("path"),
         feature_json(catchments).alias("body"))
-    return write_named_files(out, "path", "body", root)
+    write_named_files(out, "path", "body", root)
 
 
 # ------------------------------------------------------ routing answers ----

@@ -158,9 +158,9 @@ def test_catchment_files_round_trip_exactly(spark, sf_small):
     from reachlab.sources.tables import read_table
     best = C.normalize_catchment_responses(read_table(spark, sf_small, "routing_responses"))
     root = run_dir(spark, "test_catchment_files")
-    written = C.write_catchments(best, root)
+    C.write_catchments(best, root)
     good, rejected = C.parse_catchment_files(C.read_catchment_dir(spark, root))
-    assert rejected.count() == 0 and len(written) == best.count()
+    assert rejected.count() == 0 and C.read_catchment_dir(spark, root).count() == best.count()
     cols = ["provider", "unitid_ipeds", "opeid8", "mode", "minutes", "coords"]
     back = good.select(*cols)
     assert back.exceptAll(best.select(*cols)).count() == 0

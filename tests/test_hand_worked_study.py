@@ -10,6 +10,7 @@ import pytest
 
 from reachlab.operators import access as A
 from reachlab.operators import reports as R
+from reachlab.operators.spatial_join import Grid
 from tests.conftest import SHAPE, square
 
 GROUPS = ["latinx", "white", "black", "all"]
@@ -36,7 +37,7 @@ def study(spark):
         [(t, c, *map(float, [*pop, poor, *(bands | b).values(), adults, *degrees])) for t, c, pop, poor, b, adults, degrees in tracts],
         ", ".join(f"{n} {'string' if n in ('tract', 'county_fips') else 'double'}" for n in names))
     sources = spark.createDataFrame([("near", "001", True), ("far", "003", False)], "county string, fips string, msa boolean")
-    pairs = A.reach_pairs(parcels, polygons, ["tract", "tract_pct"], cell=2.0)
+    pairs = A.reach_pairs(parcels, polygons, ["tract", "tract_pct"], grid=Grid(2.0))
     domain = A.scenario_domain(facilities, {"walk": "otp"}, [30])
     summary = A.access_summary(parcels, A.scenario_hits(pairs, facilities, ["tract", "tract_pct"]), domain)
     return parcels, facilities, pairs, summary.cache(), stats, R.region_totals(stats, sources)

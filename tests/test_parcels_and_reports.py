@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from reachlab.operators import parcels as P
 from reachlab.operators import reports as R
 from reachlab.operators.access import access_summary, scenario_domain, tag_scenarios
+from reachlab.operators.spatial_join import Grid
 from reachlab.sources.config import read_sources
 from tests.conftest import SHAPE, square
 
@@ -84,7 +85,7 @@ def test_apportion_worked_example(spark):
          (3, 3, "s", "A1", 10.0, [[square(30, 30, 32, 35)]]), (4, 4, "s", "A1", 10.0, [[square(40, 40, 42, 45)]]),
          (5, 5, "s", "A1", 10.0, [[square(200, 200, 202, 205)]])],
         f"parcel_id long, feature_id long, src string, use_code string, area double, coords {SHAPE}")
-    app, quarantined, _ = P.apportion_parcels(cleaned, tracts, cell=10.0)
+    app, quarantined, _ = P.apportion_parcels(cleaned, tracts, grid=Grid(10.0))
     w = {r.parcel_id: (r.tract, r.tract_pct) for r in app.collect()}
     assert w[1] == ("T1", pytest.approx(0.4)) and w[2] == ("T1", pytest.approx(0.2))
     assert w[5] == (None, None)
@@ -100,7 +101,7 @@ def test_tract_on_shared_border_takes_lowest_id(spark):
     tracts = spark.createDataFrame([("B", [[square(10, 0, 20, 10)]]), ("A", [[square(0, 0, 10, 10)]])],
                                    f"geoid string, coords {SHAPE}")
     pts = spark.createDataFrame([(1, 10.0, 5.0), (2, 15.0, 5.0), (3, 30.0, 5.0)], "feature_id long, ctr_x double, ctr_y double")
-    got = {r.feature_id: r.tract for r in P.assign_tracts(pts, tracts, cell=4.0).collect()}
+    got = {r.feature_id: r.tract for r in P.assign_tracts(pts, tracts, grid=Grid(4.0)).collect()}
     assert got == {1: "A", 2: "B", 3: None}
 
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from reachlab.operators.spatial_join import locate_points, polygon_cells
+from reachlab.operators.spatial_join import SPAN, Grid, choose_grid, locate_points, polygon_cells
 from tests.conftest import SHAPE, square
 
 
@@ -51,7 +51,7 @@ def test_grid_join_equals_brute_force(spark, cell):
     polys = spark.createDataFrame([(k, s) for k, s in enumerate(shapes)], f"pid long, coords {SHAPE}")
     pts = spark.createDataFrame(points, "id long, ctr_x double, ctr_y double")
     got = {(r.id, r.pid): (r.inside, r.boundary)
-           for r in locate_points(pts, polys, ["id"], ["pid"], cell=cell).collect()}
+           for r in locate_points(pts, polys, ["id"], ["pid"], grid=Grid(cell)).collect()}
     want = {}
     for pid, shape in enumerate(shapes):
         for i, x, y in points:
@@ -63,7 +63,7 @@ def test_grid_join_equals_brute_force(spark, cell):
 
 def test_interior_cells_carry_no_edges(spark):
     polys = spark.createDataFrame([(1, [[square(0, 0, 100, 100)]])], f"pid long, coords {SHAPE}")
-    cells = polygon_cells(polys, ["pid"], 10.0).collect()
+    cells = polygon_cells(polys, ["pid"], Grid(10.0)).collect()
     interior = [c for c in cells if c.interior]
     assert interior and all(c.edges is None for c in interior)
     assert len(cells) == 121  # 11 x 11 cells touch the closed box
@@ -74,5 +74,21 @@ def test_points_on_hole_edge_and_inside_hole(spark):
     polys = spark.createDataFrame([(1, shape)], f"pid long, coords {SHAPE}")
     pts = spark.createDataFrame([(1, 5.0, 5.0), (2, 4.0, 5.0), (3, 0.0, 0.0), (4, 2.0, 2.0), (5, 11.0, 5.0)],
                                 "id long, ctr_x double, ctr_y double")
-    got = {r.id: (r.inside, r.boundary) for r in locate_points(pts, polys, ["id"], ["pid"], cell=3.0).collect()}
+    got = {r.id: (r.inside, r.boundary) for r in locate_points(pts, polys, ["id"], ["pid"], grid=Grid(3.0)).collect()}
     assert got == {2: (False, True), 3: (False, True), 4: (True, False)}
+
+
+def test_a_very_wide_polygon_has_few_cells_and_the_same_answers(spark):
+    rnd = random.Random(5)
+    shapes = [random_shape(rnd) for _ in range(9)] + [[[[(-900.0, -700.0), (1500.0, -500.0), (60.0, 1400.0), (-200.0, 300.0)]]]]
+    polys = spark.createDataFrame([(k, s) for k, s in enumerate(shapes)], f"pid long, coords {SHAPE}")
+    grid = choose_grid(polys)
+    assert grid.levels > 2
+    cells = polygon_cells(polys, ["pid"], grid).groupBy("pid").count().collect()
+    assert max(c["count"] for c in cells) <= (SPAN + 1) ** 2
+    points = [(i, float(rnd.randint(-1000, 1600)), float(rnd.randint(-800, 1500))) for i in range(500)]
+    points += [(i, float(rnd.randint(0, 110)), float(rnd.randint(0, 110))) for i in range(500, 1000)]
+    got = {(r.id, r.pid): (r.inside, r.boundary)
+           for r in locate_points(spark.createDataFrame(points, "id long, ctr_x double, ctr_y double"), polys, ["id"], ["pid"]).collect()}
+    want = {(i, k): py_position(x, y, shape) for k, shape in enumerate(shapes) for i, x, y in points}
+    assert got == {key: found for key, found in want.items() if any(found)}
