@@ -167,7 +167,7 @@ def _layers(spark: SparkSession, base: str) -> DataFrame:
     """Records of the polygon layers with their coordinate system; the paths of damaged layers are stored aside."""
     files = _raw(spark, base, "source_files")
     parsed = _save(spark, "layers", layers.parse_layers(files))
-    _save(spark, "layers_damaged", parsed.where(F.col("fault").isNotNull()).select("path", "fault"))
+    _save(spark, "layers_damaged", layers.damaged_layers(parsed))
     return layers.named_layers(parsed, files)
 
 

@@ -27,17 +27,28 @@ def files(spark, content):
                                  "path string, content binary")
 
 
-def test_roll_files(spark):
+@pytest.mark.parametrize("part", [1, 20, 1 << 20])
+def test_roll_files(spark, part):
     raw = files(spark, {"parcel-conf.json": json.dumps(CONF), "tabby/building_res.txt": TAB.encode("cp1252") + b"\x81",
                         "commas/roll.csv": ROLL, "commas/other.csv": ROLL})
     sources = raw_files.county_configuration(raw)
-    lines = raw_files.roll_file_lines(raw, sources)
+    lines = raw_files.roll_file_lines(raw, sources, part)
     assert {r.line_no for r in lines.where("src = 'd0/commas'").collect()} == {1, 2, 4}
     got = sorted(tuple(r) for r in rolls.roll_records(lines, sources).select("src", "line_no", "tax_id", "use_code").collect())
     assert got == [("d0/commas", 2, "0000000000001", "A1"), ("d0/commas", 4, "0000000000002", "B1"),
                    ("d0/tabby", 1, "0000000000007", "A1"), ("d0/tabby", 3, "0000000000009", "B2")]
 
 
+def test_parts_of_a_file_end_with_records():
+    quoted = b'"a\n""b",x\n1,"c\n\n",6" \n,\n"",""\n"open\n,'
+    whole = list(raw_files.csv_lines(raw_files.split_lines(quoted, "utf-8")))
+    for size in range(1, len(quoted) + 2):
+        parts = list(raw_files.cut_lines(quoted, size, True))
+        assert b"".join(p for _, p in parts) == quoted
+        assert [(first - 1 + n, text) for first, p in parts for n, text in raw_files.csv_lines(raw_files.split_lines(p, "utf-8"))] == whole
+    assert [first for first, _ in raw_files.cut_lines(b"a\nb\n\nc", 1, False)] == [1, 2, 3, 4]
+
+
 def test_campus_file(spark):
     [row] = raw_files.read_campus_csv(files(spark, {"institutions.csv": CAMPUSES})).collect()
     assert tuple(row) == (5, 6, " Añil ", None, "Main", '1 ELM\nUNIT "B"', "X", "01234", 27.5, -97.0, None)
@@ -117,7 +128,8 @@ def attribute_table(name, values):
     return struct.pack("<4xIHH20x", len(values), 65, 9) + field + b"\r" + b"".join(b" " + v.encode().ljust(8) for v in values)
 
 
-def test_polygon_layers(spark):
+@pytest.mark.parametrize("part", [1, 200, 1 << 20])
+def test_polygon_layers(spark, part):
     outer, inner = square(0, 0, 10, 10, clockwise=True), square(4, 4, 6, 6, clockwise=True)
     hole, island_hole = square(3, 3, 7, 7), square(5, 5, 5.5, 5.5)
     conf = {"a": {"shp": {"id_field": "REF"}}, "b": {"shp": {"id_field": "REF"}}, "c": {"shp": {"id_field": "REF"}}}
@@ -126,7 +138,7 @@ def test_polygon_layers(spark):
     raw = files(spark, {"parcel-conf.json": json.dumps(conf), "a/x.shp": good, "a/x.dbf": attribute_table("REF", [" 7", "", "9"]), "a/x.prj": degrees,
                         "b/y.shp": good[:-8], "b/y.dbf": attribute_table("REF", ["1", "2", "3"]), "c/z.shp": good,
                         "tracts/t.shp": shapefile([[outer]]), "tracts/t.dbf": attribute_table("GEOID", ["48"])})
-    parsed = layers.parse_layers(raw)
+    parsed = layers.parse_layers(raw, part)
     assert {r.path for r in parsed.where("fault is not null").collect()} == {"d0/b/y.shp", "d0/c/z.shp"}
     named = layers.named_layers(parsed, raw)
     rows = {(r.src, r.record_no): r for r in named.collect()}
