@@ -131,19 +131,17 @@ def scenario_hits(pairs: DataFrame, facilities: DataFrame, carry: list[str] | No
 def parcel_access_counts(parcels: DataFrame, hits: DataFrame, domain: DataFrame) -> DataFrame:
     """k for every parcel and every scenario, 0 included.
 
-    Each parcel's hits are folded into one map of scenario -> k (at most one
-    entry per scenario) and joined at parcel grain; the parcel x scenario
-    grid is then expanded locally (its settings, then the small scenario
-    domain joined on mode and minutes), so the full grid is never shuffled.
+    Scenarios, a few hundred, are numbered. Each parcel's hits are folded
+    into one map of scenario number -> k and joined at parcel grain, and the
+    parcel x scenario grid is then expanded locally.
     """
-    per_parcel = (hits.groupBy("parcel_id")
-                  .agg(F.map_from_entries(F.collect_list(F.struct(_scenario_key(SCENARIO),
-                                                                  "institution_count"))).alias("_k")))
-    settings = (parcels.select("parcel_id").join(per_parcel, "parcel_id", "left")
-                .select("parcel_id", "_k", F.explode(domain_settings(domain)).alias("s"))
-                .select("parcel_id", "_k", "s.mode", F.col("s.minutes").cast("int").alias("minutes")))
-    grid = settings.join(domain.select(*SCENARIO), ["mode", "minutes"])
-    return grid.select("parcel_id", *SCENARIO, F.coalesce(F.element_at("_k", _scenario_key(SCENARIO)), F.lit(0))
+    scenarios = domain.select(*SCENARIO).distinct().orderBy(*SCENARIO).collect()
+    listed = F.inline(F.array(*[F.struct(F.lit(no).alias("_no"), *[F.lit(r[c]).alias(c) for c in SCENARIO])
+                                for no, r in enumerate(scenarios)]))
+    per_parcel = (hits.join(parcels.sparkSession.range(1).select(listed), SCENARIO)
+                  .groupBy("parcel_id").agg(F.map_from_entries(F.collect_list(F.struct("_no", "institution_count"))).alias("_k")))
+    grid = parcels.select("parcel_id").join(per_parcel, "parcel_id", "left").select("parcel_id", "_k", listed)
+    return grid.select("parcel_id", *SCENARIO, F.coalesce(F.element_at("_k", F.col("_no")), F.lit(0))
                        .cast("bigint").alias("institution_count"))
 
 

@@ -145,8 +145,8 @@ def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFra
     """Residential parcels with ids, duplicates and oversized parcels removed.
 
     Returns (parcels, audit). A duplicate group is rows of equal non-NULL
-    tax_id and geohash; one row survives (the lowest feature_id, with the
-    first roll record of its account). Rows lacking a key all survive.
+    tax_id and geohash; the first by county, use code, units and feature_id
+    survives. Rows lacking a key all survive.
     parcel_id is the feature_id, or a negative id for the rare extra rows of
     a key-less shape with several roll records. `shapes` may pass a stored
     `geohashed_shapes` table, which three branches below read. Survivors are
@@ -178,7 +178,7 @@ def clean_parcels(parcel_shapes: DataFrame, records: DataFrame, sources: DataFra
         F.struct(F.lit(None).cast("string").alias("t"), F.lit(None).cast("string").alias("g"),
                  F.col("feature_id").alias("f"), F.col("_uid").alias("u")))
     survivors = (rows.groupBy(group.alias("_g"))
-                 .agg(F.min(F.struct("feature_id", "_uid", "src", "tax_id", "use_code", "units", "area")).alias("r"))
+                 .agg(F.min(F.struct("src", "use_code", "units", "feature_id", "_uid", "tax_id", "area")).alias("r"))
                  .select("r.*")
                  .withColumn("parcel_id", F.when(F.col("_uid").isNull(), F.col("feature_id"))
                              .otherwise(-1 - F.col("_uid"))))

@@ -16,6 +16,7 @@ from reachlab.operators import geometry as GO
 from reachlab.operators import parcels as P
 from reachlab.operators import reports as R
 from reachlab.operators.quality import profile_field_offsets as _profile_offsets
+from reachlab.plans.file_study import FileStudy
 from reachlab.plans.study import Study
 from reachlab.session import run_dir
 from reachlab.sources import catchments as C
@@ -334,9 +335,9 @@ def parcels_within_reach(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parcel_access_counts(spark: SparkSession, base: str) -> DataFrame:
-    """k for every parcel and scenario, stored by scenario."""
+    """k for every parcel and scenario, stored by scenario in files of about even size."""
     s = Study(spark, base)
-    counts = A.parcel_access_counts(s.apportioned, s.hits, s.domain)
+    counts = A.parcel_access_counts(s.apportioned, s.hits, s.domain).hint("rebalance", *A.SCENARIO)
     return _save(spark, "access_counts", counts, A.SCENARIO)
 
 
@@ -465,4 +466,12 @@ def profile_field_offsets(spark: SparkSession, base: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild every stage from the raw inputs and write every report."""
     from reachlab.plans.refresh import run_all
-    return run_all(spark, base)
+    return run_all(Study(spark, base))
+
+
+def study_from_files(spark: SparkSession, base: str) -> DataFrame:
+    """The whole study from the files as downloaded: exactly-k population shares, with every table and report written."""
+    from reachlab.plans.refresh import run_all
+    s = FileStudy(spark, base)
+    run_all(s)
+    return s.population_by_access()
