@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachlab.session import run_dir
+from reachlab.session import stored
 
 
 def _add_totals(values: list[str], names: list[str]):
@@ -41,10 +41,8 @@ def running_totals(df: DataFrame, order: list[str | Column], values: list[str])
     schema = StructType([*df.schema]).add("_range", "long")
     for v in values:
         schema = schema.add(f"{v}_before", "long")
-    path = run_dir(df.sparkSession, "running_totals")
-    (df.repartitionByRange(*order).sortWithinPartitions(*order)
-       .mapInArrow(_add_totals(values, schema.fieldNames()), schema).write.parquet(path))
-    ranges = df.sparkSession.read.schema(schema).parquet(path)
+    ranges = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .mapInArrow(_add_totals(values, schema.fieldNames()), schema), "running_totals")
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranges.groupBy("_range").agg(*[F.sum(v).alias(v) for v in values])
                .select("_range", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}") for v in values]))
