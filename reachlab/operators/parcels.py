@@ -105,6 +105,23 @@ def roll_match_report(parcel_shapes: DataFrame, accounts: DataFrame, sources: Da
             .select("src", *[F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in counts]))
 
 
+def classify_parcels(parcel_shapes: DataFrame, codes: DataFrame, records: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every shape of an active county with all use codes of its account, whatever the use, and whether it is residential.
+
+    codes: src, tax_id, use_code of all roll records; records: the residential
+    ones. Both are reduced to one row per account before they meet the shapes.
+    """
+    shapes = keyed_shapes(parcel_shapes, sources).drop("coords")
+    listed = (codes.where(F.length("use_code") > 0).groupBy("src", "tax_id").agg(F.array_sort(F.collect_set("use_code")).alias("_codes")))
+    homes = records.select("src", "tax_id").distinct().withColumn("_home", F.lit(True))
+    own = normalize_code("land_use")
+    own_codes = F.when(F.length(own) > 0, F.array(own))
+    return (shapes.join(listed, ["src", "tax_id"], "left").join(homes, ["src", "tax_id"], "left")
+            .select("feature_id", "src", "tax_id",
+                    F.coalesce(F.when(F.col("has_roll"), F.col("_codes")).otherwise(own_codes), F.array().cast("array<string>")).alias("use_codes"),
+                    F.coalesce(F.when(F.col("has_roll"), F.col("_home")).otherwise(is_residential(own, "no_roll")), F.lit(False)).alias("residential")))
+
+
 def dedup_parcels(parcel_shapes: DataFrame, sources: DataFrame) -> DataFrame:
     """Of shapes with equal tax id and equal geohash (any county), keep the
     lowest feature_id; shapes lacking either key are all kept."""

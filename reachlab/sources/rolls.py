@@ -126,12 +126,8 @@ def _heading_account():
     return F.split(strip("line"), r"\s+").getItem(0)
 
 
-def read_roll_report(roll_lines: DataFrame, sources: DataFrame, block: int = 4096) -> DataFrame:
-    """Printed reports: a heading gives the account; the first residential code
-    on the code lines after it (before the next heading) gives the use code.
-
-    line_no is the heading's; headings with no residential code give nothing.
-    """
+def _report_codes(roll_lines: DataFrame, sources: DataFrame, block: int) -> DataFrame:
+    """Every use code of the printed reports, with the heading that it stands below."""
     df = _lines_of(roll_lines, sources, ["report"])
     heading = _report_heading()
     headings = df.where(heading).select(
@@ -142,10 +138,18 @@ def read_roll_report(roll_lines: DataFrame, sources: DataFrame, block: int = 409
              .select("src", "file_name", "line_no",
                      F.split(F.regexp_extract("line", REPORT_CODES_PATTERN, 1), ",").alias("_parts")))
     attached = latest_before(codes, headings, ["src", "file_name"], "line_no", "head", block)
-    candidates = (attached.where(F.col("head").isNotNull())
-                  .select("src", "file_name", "line_no", "head", F.posexplode("_parts").alias("_pos", "_code"))
-                  .withColumn("_code", normalize_code("_code"))
-                  .where((F.length("_code") > 0) & is_residential("_code", "default")))
+    return (attached.where(F.col("head").isNotNull())
+            .select("src", "file_name", "line_no", "head", F.posexplode("_parts").alias("_pos", "_code"))
+            .withColumn("_code", normalize_code("_code")).where(F.length("_code") > 0))
+
+
+def read_roll_report(roll_lines: DataFrame, sources: DataFrame, block: int = 4096) -> DataFrame:
+    """Printed reports: a heading gives the account; the first residential code
+    on the code lines after it (before the next heading) gives the use code.
+
+    line_no is the heading's; headings with no residential code give nothing.
+    """
+    candidates = _report_codes(roll_lines, sources, block).where(is_residential("_code", "default"))
     first = (candidates.groupBy("src", "file_name", F.col("head.h_line").alias("line_no"))
              .agg(F.min_by(F.struct(F.col("head.account").alias("account"), F.col("_code").alias("code")),
                            F.struct("line_no", "_pos")).alias("r")))
@@ -170,6 +174,14 @@ def roll_accounts(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:
     return records.where(F.col("tax_id").isNotNull()).select("src", "tax_id").distinct()
 
 
+def roll_codes(roll_lines: DataFrame, sources: DataFrame, block: int = 4096) -> DataFrame:
+    """(src, tax_id, use_code) of every record of every roll, whatever the use; in printed reports every code below a heading."""
+    printed = _record(_report_codes(roll_lines, sources, block), F.col("head.account"), F.col("_code"))
+    return (read_roll_delimited(roll_lines, sources).unionByName(read_roll_csv(roll_lines, sources))
+            .unionByName(read_roll_fixed_width(roll_lines, sources)).unionByName(printed)
+            .where(F.col("tax_id").isNotNull()).select("src", "tax_id", "use_code"))
+
+
 def roll_records(roll_lines: DataFrame, sources: DataFrame) -> DataFrame:
     """Residential records of every county's roll, under the county's rule."""
     rules = sources.select(F.col("county").alias("src"),
