@@ -176,6 +176,8 @@ def _within(a, b, c) -> Column:
 # area is no larger than this share of its length times its largest coordinate
 # has none.
 AREA_ROUNDING = 2.0 ** -51
+#: Mean number of open edges from which on a ring is swept with its open edges in order.
+MANY_OPEN = 200
 
 
 def _sides(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,16 +198,82 @@ def edges_touch(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             | (b1 == 0) & on(b, a[0], a[1]) | (b2 == 0) & on(b, a[2], a[3]))
 
 
+def crosses_itself(ring: np.ndarray) -> bool:
+    """Whether two edges of a ring that are not neighbours share a point; edges stand in order of the ring.
+
+    After Shamos and Hoey ("Geometric intersection problems", 1976): a line
+    sweeps over the ring, the edges on it are kept from bottom to top, and
+    only edges that come to lie next to each other are compared.
+    """
+    n, way = ring.shape[1], ring[2:] - ring[:2]
+    after = np.roll(way, -1, axis=1)
+    if ((way[0] * after[1] == way[1] * after[0]) & ((way * after).sum(axis=0) < 0)).any():
+        return True  # an edge runs back along the one before it
+    given = ring.T.tolist()
+    edges = [(a, b, c, d) if (a, b) <= (c, d) else (c, d, a, b) for a, b, c, d in given]
+    events = sorted([(e[0], e[1], 0, k) for k, e in enumerate(edges)] + [(e[2], e[3], 1, k) for k, e in enumerate(edges)])
+    line: list[int] = []
+
+    def side(edge: tuple, x: float, y: float) -> float:
+        a, b, c, d = edge
+        return (c - a) * (y - b) - (d - b) * (x - a)
+
+    def on(edge: tuple, x: float, y: float) -> bool:
+        a, b, c, d = edge
+        return min(a, c) <= x <= max(a, c) and min(b, d) <= y <= max(b, d) and side(edge, x, y) == 0
+
+    def place(x: float, y: float, new: int | None) -> int:
+        """Number of edges below a point; from a shared starting point on, below the rest of the new edge."""
+        low, high = 0, len(line)
+        while low < high:
+            k = (low + high) // 2
+            above = side(edges[line[k]], x, y)
+            if above == 0 and new is not None:
+                above = side(edges[line[k]], *edges[new][2:])
+            low, high = (k + 1, high) if above > 0 else (low, k)
+        return low
+
+    def touch(i: int, j: int) -> bool:
+        if abs(i - j) in (1, n - 1):
+            return False
+        a, b = given[i], given[j]
+        if all(low < 0 < high for low, high in (sorted((side(e, *f[:2]), side(e, *f[2:]))) for e, f in ((a, b), (b, a)))):
+            return True
+        return on(a, *b[:2]) or on(a, *b[2:]) or on(b, *a[:2]) or on(b, *a[2:])
+
+    for x, y, ends, k in events:
+        at = place(x, y, None if ends else k)
+        if ends:
+            near = [i for i in range(max(at - 3, 0), min(at + 4, len(line))) if line[i] == k]
+            at = near[0] if near else line.index(k)
+            del line[at]
+            if 0 < at < len(line) and touch(line[at - 1], line[at]):
+                return True
+        else:
+            if at > 0 and touch(line[at - 1], k) or at < len(line) and touch(line[at], k):
+                return True
+            line.insert(at, k)
+    return False
+
+
 def crossing_rings(ring: np.ndarray, place: np.ndarray, last: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Rings in which two edges that are not neighbours share a point.
 
     A sweep over all rings of a batch: edges are sorted by ring and left end,
     and each is compared with the ones after it that begin before it ends.
+    Rings where these are too many are swept one by one instead, with the
+    open edges kept in order.
     """
     left, right = np.minimum(edges[0], edges[2]), np.maximum(edges[0], edges[2])
     order = np.lexsort((left, ring))
     ring, place, last, edges, left, right = ring[order], place[order], last[order], edges[:, order], left[order], right[order]
     found, open_, step = [], np.arange(len(ring)), 1
+    cuts = np.flatnonzero(np.diff(ring, prepend=-1, append=-1))
+    for first, end in zip(cuts[:-1], cuts[1:]):
+        if end - first > MANY_OPEN and (np.searchsorted(left[first:end], right[first:end], side="right") - np.arange(end - first)).mean() > MANY_OPEN:
+            if crosses_itself(edges[:, first:end][:, np.argsort(place[first:end])]):
+                found.append(ring[first : first + 1])
+            open_ = open_[ring[open_] != ring[first]]
     while len(open_):
         open_ = open_[open_ + step < len(ring)]
         other = open_ + step

@@ -23,8 +23,8 @@ def profile_field_offsets(roll_lines: DataFrame, parcel_shapes: DataFrame, sourc
     marker count. Every non-overlapping occurrence (scanning left to right) of
     a known id adds one at its end offset (0-based start + length).
 
-    Rather than pairing every line with every id, each line lists its digit
-    substrings of the lengths ids can have, and those are equi-joined to the
+    Rather than pairing every line with every id, each line lists the
+    substrings of its runs of digits of the lengths ids can have, and those are equi-joined to the
     id set; occurrences of one id in one line are then thinned greedily.
     """
     counties = sources.where(F.col("layout") == layout).select(F.col("county").alias("src"))
@@ -38,8 +38,10 @@ def profile_field_offsets(roll_lines: DataFrame, parcel_shapes: DataFrame, sourc
     lines = (roll_lines.join(counties, "src", "left_semi")
              .select("src", "file_name", "line_id", strip("line").alias("s"))
              .where(F.col("s").contains(marker)))
-    n = F.length("s")
-    subs = F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda st: F.transform(
+    # only places from which on there are as many digits as the shortest id has
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(F.length("s") - lo, F.lit(0))),
+                      lambda st: F.substring("s", st + 1, F.lit(lo)).rlike(f"^[0-9]{{{lo}}}$"))
+    subs = F.flatten(F.transform(starts, lambda st: F.transform(
         F.sequence(F.lit(lo), F.lit(hi)), lambda ln: F.struct(st.alias("start"), F.substring("s", st + 1, ln).alias("sub"),
                                                               ln.alias("len")))))
     cands = (lines.select("src", "file_name", "line_id", F.explode(F.filter(

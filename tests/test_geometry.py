@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -168,3 +169,28 @@ def test_reproject_layer_round_trip_on_parcels(spark, sf_small):
     # projected coordinates are metres, far from degrees
     sample = projected.where("coords is not null and size(coords) > 0").first().coords[0][0][0]
     assert sample.x > 1e5 and sample.y > 1e6
+
+
+def ring_edges(points):
+    points = np.array(points, float)
+    return np.concatenate([points.T, np.roll(points, -1, axis=0).T])
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), min_size=4, max_size=11))
+def test_ordered_sweep_equals_all_pairs_of_edges(points):
+    points = [p for k, p in enumerate(points) if p != points[k - 1]]
+    if len(points) < 4:
+        return
+    edges = ring_edges(points)
+    i, j = np.triu_indices(len(points), 2)
+    apart = j - i < len(points) - 1
+    assert G.crosses_itself(edges) == G.edges_touch(edges[:, i[apart]], edges[:, j[apart]]).any()
+
+
+def test_a_comb_of_many_long_teeth_is_swept_in_order():
+    comb = [p for k in range(3000) for p in ((0, 2 * k), (100 + k % 7, 2 * k + 0.2), (100, 2 * k + 1), (1, 2 * k + 1.2))] + [(-5, 6000), (-5, -1)]
+    for middle, found in ((comb[2000], []), ((50, 1200), [0])):
+        comb[2000] = middle
+        edges, n = ring_edges(comb), len(comb)
+        assert G.crossing_rings(np.zeros(n, int), np.arange(n), np.full(n, n - 1), edges).tolist() == found
