@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reachlab.functions.geometry import SHAPE_TYPE
 from reachlab.sources.catchments import parse_catchment_files, select_catchments
-from reachlab.streaming.tables import read_latest, upsert_version
+from reachlab.streaming.tables import batch_name, read_latest, upsert_version
 
 KEY = ["unitid_ipeds", "opeid8", "mode", "minutes"]
 TABLE_SCHEMA = (f"unitid_ipeds bigint, opeid8 bigint, provider string, mode string, minutes int, "
@@ -39,14 +39,15 @@ def run_catchment_stream(spark: SparkSession, landing_root: str, facilities: Dat
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         good, rejected = parse_catchment_files(batch.select("path", "body"))
-        rejected.write.mode("overwrite").parquet(f"{table_dir}_rejected/epoch={epoch}")
+        name = batch_name(spark, checkpoint_dir, epoch)
+        rejected.write.mode("overwrite").parquet(f"{table_dir}_rejected/batch={name}")
         mtimes = batch.select("path", "mtime")
         chosen = (select_catchments(good, providers, minutes).join(campuses, ["unitid_ipeds", "opeid8"], "left_semi")
                   .join(mtimes, "path"))
         newest = Window.partitionBy(*KEY).orderBy(F.desc("mtime"), F.desc("path"))
         latest = (chosen.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
                   .select("unitid_ipeds", "opeid8", "provider", "mode", "minutes", "coords"))
-        upsert_version(latest, epoch, table_dir, KEY, TABLE_SCHEMA)
+        upsert_version(latest, name, table_dir, KEY, TABLE_SCHEMA)
 
     q = (files.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
@@ -54,4 +55,4 @@ def run_catchment_stream(spark: SparkSession, landing_root: str, facilities: Dat
 
 
 def read_catchment_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, TABLE_SCHEMA)
+    return read_latest(spark, table_dir, KEY, TABLE_SCHEMA)

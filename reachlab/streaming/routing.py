@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reachlab.functions.geometry import SHAPE_TYPE
 from reachlab.sources.catchments import RESPONSE_KEY, usable_responses
-from reachlab.streaming.tables import read_latest, upsert_version
+from reachlab.streaming.tables import batch_name, read_latest, upsert_version
 
 RESPONSE_SCHEMA = ("response_id bigint, provider string, unitid_ipeds bigint, opeid8 bigint, mode string, "
                    "minutes int, requested_at timestamp, status int, body string")
@@ -42,7 +42,7 @@ def run_routing_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
     best = best_response_stream(reader.parquet(landing_dir))
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        upsert_version(batch.select(*RESPONSE_KEY, "response_id", "coords"), epoch, table_dir,
+        upsert_version(batch.select(*RESPONSE_KEY, "response_id", "coords"), batch_name(spark, checkpoint_dir, epoch), table_dir,
                        RESPONSE_KEY, CATCHMENT_TABLE_SCHEMA)
 
     q = (best.writeStream.outputMode("update").foreachBatch(upsert)
@@ -51,4 +51,4 @@ def run_routing_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
 
 
 def read_catchment_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, CATCHMENT_TABLE_SCHEMA)
+    return read_latest(spark, table_dir, RESPONSE_KEY, CATCHMENT_TABLE_SCHEMA)
