@@ -11,18 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reachlab.session import run_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to a new folder in the shared checkpoint folder and read it back.
-
-    Cuts the lineage and survives the loss of any executor.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def packed(df: DataFrame, carry: Sequence[str], *inputs: str | Column) -> DataFrame:
     """The columns to `carry` in one struct, `row`, where no name can clash, and beside it the inputs of a step."""

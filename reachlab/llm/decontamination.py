@@ -86,11 +86,6 @@ def cut_words(text: str | None, spans: list[tuple[int, int]]) -> str | None:
     return b"".join([*kept, raw[done:]]).decode("utf-8", "surrogatepass")
 
 
-def _summary(doc: list[bytes], spans: list[tuple[int, int]], items: set[str]) -> tuple:
-    hit = sum(end - first for first, end in spans)
-    return len(doc), hit, len(items), hashlib.sha256(",".join(sorted(items)).encode()).hexdigest(), hit > 0
-
-
 _RESULT = "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, clean_text string"
 
 

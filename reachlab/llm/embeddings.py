@@ -1,9 +1,12 @@
 """Near-duplicate embeddings by lattice hashing.
 
-Unit vectors are projected at random to eight dimensions, once for each table,
-and decoded to the nearest point of the E8 lattice. That cell and the
-neighbouring cells closest to the projection are probed, and all vectors of one
-label that share a cell are compared by their cosine in double precision.
+Unit vectors are projected at random to eight dimensions and decoded to the nearest
+point of the E8 lattice. A cell of a table is made of one such point, or of several
+from projections of their own: one more for each factor of VECTORS_PER_POINT in the
+number of vectors, so that cells get finer as the collection grows and a vector meets
+about as many unrelated ones at any size. Its own cell and the neighbouring cells
+closest to it are probed, and all vectors of one label that share a cell are compared
+by their cosine in double precision.
 
 Equal vectors are one node from the start, weighted by their number. A cell
 with more than TILE nodes is dealt out as pairs of tiles. A linked pair counts
@@ -18,6 +21,7 @@ different lengths never link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, product
 
@@ -27,17 +31,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from reachlab.llm.batches import roots, sorted_groups, stored
-from reachlab.llm.components import connected_components
+from reachlab.llm.batches import roots, sorted_groups
+from reachlab.operators.components import connected_components
+from reachlab.session import stored
 from reachlab.sources.tables import read_table
 
 COSINE = 0.93
-#: At these three settings 99 % of the pairs at the least cosine share a cell, and 0.3 % of unrelated pairs.
+#: At these settings 99 % of the pairs at the least cosine share a cell, and of unrelated
+#: pairs 5 %, 0.05 % or 0.001 % with cells of one, two or three points.
 TABLES = 8
-#: Cells of a table that hold a vector: its own and the nearest neighbours.
-CELLS = 4
 #: Length of the projection of a unit vector, in units of the lattice.
-SCALE = 2.8
+SCALE = 1.6
+#: Points from which cells are made: the nearest one and its neighbours closest to the vector.
+CLOSE = 4
+VECTORS_PER_POINT = 1000
 TILE = 2048
 SEED = 8
 
@@ -70,17 +77,23 @@ def nearest_point(y: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], half, whole)
 
 
-def lattice_cells(units: np.ndarray) -> np.ndarray:
-    """Keys of the cells that hold each unit vector: TABLES groups of CELLS columns."""
-    random = np.random.default_rng([SEED, units.shape[1]])
-    keys = []
-    for table in range(TABLES):
-        y = units @ random.normal(size=(units.shape[1], 8)) * SCALE / np.sqrt(8)
-        own = nearest_point(y)
-        toward = np.argpartition((own - y) @ NEIGHBOURS.T, CELLS - 1, axis=1)[:, : CELLS - 1]
-        points = np.concatenate([own[:, None], own[:, None] + NEIGHBOURS[toward]], axis=1)
-        mix = random.integers(1, 1 << 62, size=8, dtype=np.int64) * 2 + 1
-        keys.append(((points * 2).astype(np.int64) * mix).sum(axis=2))
+def lattice_cells(units: np.ndarray, points: int) -> np.ndarray:
+    """Keys of the cells that hold each unit vector, as many for each of TABLES tables: CLOSE, and from three points on CLOSE times more for each."""
+    random, cells, keys = np.random.default_rng([SEED, units.shape[1]]), CLOSE ** max(points - 1, 1), []
+    for _ in range(TABLES):
+        found, far = np.zeros((len(units), 1), np.int64), np.zeros((len(units), 1))
+        for _ in range(points):
+            y = units @ random.normal(size=(units.shape[1], 8)) * SCALE / np.sqrt(8)
+            own = nearest_point(y)
+            toward = np.argpartition((own - y) @ NEIGHBOURS.T, CLOSE - 1, axis=1)[:, : CLOSE - 1]
+            near = np.concatenate([own[:, None], own[:, None] + NEIGHBOURS[toward]], axis=1)
+            mix = random.integers(1, 1 << 62, size=8, dtype=np.int64) * 2 + 1
+            found = (found[:, :, None] + ((near * 2).astype(np.int64) * mix).sum(axis=2)[:, None]).reshape(len(units), -1)
+            far = (far[:, :, None] + ((near - y[:, None]) ** 2).sum(axis=2)[:, None]).reshape(len(units), -1)
+            if found.shape[1] > cells:
+                closest = np.argpartition(far, cells - 1, axis=1)[:, :cells]
+                found, far = np.take_along_axis(found, closest, axis=1), np.take_along_axis(far, closest, axis=1)
+        keys.append(found)
     return np.concatenate(keys, axis=1)
 
 
@@ -92,21 +105,22 @@ def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = batch["size"].to_numpy()
-        for size in np.unique(sizes):  # vectors of one length at a time
-            part = batch.filter(pa.array(sizes == size))
-            cells = lattice_cells(_vectors(part["embedding"]))
-            lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
-            yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "cells"])
+def _add_cells(points: int):
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            for size in np.unique(sizes):  # vectors of one length at a time
+                part = batch.filter(pa.array(sizes == size))
+                cells = lattice_cells(_vectors(part["embedding"]), points)
+                lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "cells"])
+    return add
 
 
 def first_shared(cells: np.ndarray, a: np.ndarray, b: np.ndarray, here: int) -> np.ndarray:
     """Which of the pairs a[i], b[i] meet first in the cell `here`: the smallest they share in their first common table."""
     mine, left = np.zeros(len(a), bool), np.arange(len(a))
-    for table in range(TABLES):
-        own = cells[:, table * CELLS : (table + 1) * CELLS]
+    for own in np.split(cells, TABLES, axis=1):
         x, y = own[a[left]], own[b[left]]
         shared = (x[:, :, None] == y[:, None, :]).any(axis=2)
         met = shared.any(axis=1)
@@ -167,7 +181,8 @@ def near_duplicates(vectors: DataFrame, least: float = COSINE) -> DataFrame:
     nodes = (rows.where("node IS NOT NULL").groupBy("node")
              .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("label").alias("label"),
                   F.first("embedding").alias("embedding")).withColumn("size", F.size("embedding")))
-    nodes = stored(nodes.mapInArrow(_add_cells, StructType([*nodes.schema]).add("cells", ArrayType(LongType()))), "cells")
+    points = math.ceil(math.log(max(vectors.count(), 2), VECTORS_PER_POINT))
+    nodes = stored(nodes.mapInArrow(_add_cells(points), StructType([*nodes.schema]).add("cells", ArrayType(LongType()))), "cells")
     found = stored(_links(nodes, least), "found")
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     component = connected_components(found.select("a", "b")).select(F.col("id").alias("node"), F.col("component_id").alias("root"))

@@ -382,6 +382,6 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
 
 
 def encode_kept(spark: SparkSession, docs: DataFrame, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as ids of pieces, with their language and source."""
-    kept = [c for c in docs.columns if c != "text"]
+    """Documents as ids of pieces, with their other columns; a column `ids` that they have already is replaced."""
+    kept = [c for c in docs.columns if c not in ("text", "ids")]
     return encode(docs, _model(tokenizer_dir), kept, n=1).select("row.*", "ids")

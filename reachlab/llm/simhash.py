@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlab.llm.batches import add_columns, packed, roots, sorted_groups, stored, utf8
-from reachlab.llm.components import connected_components
+from reachlab.llm.batches import add_columns, packed, roots, sorted_groups, utf8
+from reachlab.operators.components import connected_components
+from reachlab.session import stored
 from reachlab.sources.tables import read_table
 
 SHINGLE = 3

@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlab.llm.batches import add_columns, held_out, packed, stored
+from reachlab.llm.batches import add_columns, held_out, packed
+from reachlab.session import stored
 from reachlab.sources.tables import read_table
 
 FOLDS = 5
@@ -34,8 +35,6 @@ SAMPLE = 8000
 STEM_LENGTHS = range(3, 13)
 #: A stem must occur in so many toxic documents, with log-odds of this much.
 LEAST_DOCUMENTS, LEAST_WEIGHT = 8, 2.5
-#: Stems and exception phrases in a lexicon at most; they are sent to all workers.
-LEXICON_SIZE = 20_000
 
 #: Cyrillic and Greek letters that look like Latin ones, and digits that stand for letters.
 LOOKALIKES = dict(zip(
@@ -154,7 +153,7 @@ def fit_curve(points: Sequence[tuple[float, int]]) -> tuple[float, float]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE) -> Model:
-    """Fit a model to at most `sample_rows` rows of `labels` (doc_id, toxic) and their texts."""
+    """Fit a model to at most `sample_rows` rows of `labels` (doc_id, toxic) and their texts, which bounds the size of its lexicon."""
     labelled = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     sample = stored(docs.select("doc_id", "text").join(stored(labelled, "labels"), "doc_id").select("text", "toxic"), "sample")
@@ -163,12 +162,12 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE) -> Mode
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     counted = (_count(sample, stems).select("feature", "toxic", weight.alias("weight"))
                .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("weight") >= LEAST_WEIGHT))
-               .orderBy(F.desc("toxic"), "feature").limit(LEXICON_SIZE).collect())
+               .orderBy(F.desc("toxic"), "feature").collect())
     weights = choose_stems(counted)
     if weights:
         known = weights.copy()
         harmless = (_count(sample, lambda folded: phrases_around(folded, automaton(known)))
-                    .where("toxic = 0 AND clean >= 2").orderBy(F.desc("clean"), "feature").limit(LEXICON_SIZE).collect())
+                    .where("toxic = 0 AND clean >= 2").orderBy(F.desc("clean"), "feature").collect())
         add_exceptions(weights, [r["feature"] for r in harmless])
     patterns = weights.copy()
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -30,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachlab.session import stored
+
 ARC_RECORD = ("url string, ip string, archived_at string, mime string, http_head binary, payload binary, "
               "payload_digest string, block_digest string, record_id string")
 _ARC_TYPES = [pa.string()] * 4 + [pa.binary()] * 2 + [pa.string()] * 3
@@ -37,6 +40,8 @@ WARC_RECORD = "type string, record_id string, refers_to string, url string, date
 _WARC_TYPES = [pa.string()] * 6 + [pa.binary()] * 2
 #: Records handed on at once, in bytes.
 BATCH_BYTES = 8 << 20
+#: Records of a WARC file at most; a reader holds one file at a time.
+FILE_RECORDS = 10_000
 
 
 def digest(content: bytes) -> str:
@@ -84,15 +89,15 @@ def parse_warc(content: bytes, path: str = "") -> Iterator[tuple]:
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines[1:])
-        length = int(fields["Content-Length"])
+        lines = re.sub(r"\r\n[ \t]+", " ", content[at:end].decode("utf-8", "replace")).split("\r\n")
+        fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
+        length = int(fields["content-length"])
         block = content[end + 4 : end + 4 + length]
         if len(block) < length:
-            raise ValueError(f"WARC file ends inside record {fields['WARC-Record-ID']}")
+            raise ValueError(f"WARC file ends inside record {fields['warc-record-id']}")
         at = end + 8 + length
-        yield (fields["WARC-Type"], fields["WARC-Record-ID"], fields.get("WARC-Refers-To"), fields.get("WARC-Target-URI"),
-               fields["WARC-Date"], fields.get("WARC-Payload-Digest", "sha1:").removeprefix("sha1:"), *split_http(block))
+        yield (fields["warc-type"], fields["warc-record-id"], fields.get("warc-refers-to"), fields.get("warc-target-uri"),
+               fields["warc-date"], fields.get("warc-payload-digest", "sha1:").removeprefix("sha1:"), *split_http(block))
 
 
 def _records(files: DataFrame, parse, ddl: str, types: list[pa.DataType]) -> DataFrame:
@@ -128,12 +133,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def mark_revisits(records: DataFrame, order: Column) -> DataFrame:
-    """Add `refers_to`: the id of the first record, by `order`, with an equal payload; null for that record itself."""
+    """Add `refers_to`: the id of the first record, by `order`, with an equal payload; null for that record itself.
+
+    Only digests and ids meet by payload, so a page that fills half the
+    archives does not gather in one task.
+    """
     place = F.struct(order.alias("place"), "record_id")
-    groups = (records.groupBy("payload_digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("payload_digest", F.col("first.record_id").alias("first_id")))
-    return (records.join(groups, "payload_digest", "left")
-            .withColumn("refers_to", F.when(F.col("first_id") != F.col("record_id"), F.col("first_id"))).drop("first_id"))
+    narrow = stored(records.select("payload_digest", place.alias("at")), "payloads")
+    groups = stored(narrow.groupBy("payload_digest").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated_payloads")
+    revisits = (narrow.join(groups, "payload_digest").where(F.col("at.record_id") != F.col("first.record_id"))
+                .select(F.col("at.record_id").alias("record_id"), F.col("first.record_id").alias("refers_to")))
+    return records.join(revisits, "record_id", "left")
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -156,5 +166,5 @@ def write_warc(records: DataFrame, path: str) -> None:
     # Binary to string keeps the bytes as they are, UTF-8 or not.
     record = F.concat(head, F.col("http_head").cast("string"),
                       F.when(revisit, "").otherwise(F.col("payload").cast("string")))
-    (records.select(record.alias("value")).write.option("zlib.compress.level", "BEST_SPEED")
+    (records.select(record.alias("value")).write.option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", FILE_RECORDS)
      .text(path, compression="gzip", lineSep="\r\n\r\n"))

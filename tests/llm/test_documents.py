@@ -196,3 +196,15 @@ def test_toxicity_of_odd_rows(spark):
     none = toxicity.learn(docs, labels.where("doc_id < 0"))
     assert none.weights == {} and toxicity.score(docs, none).where("predicted = 0").count() == docs.count()
     assert toxicity.score(docs.limit(0), none).count() == 0
+
+
+def test_matched_weight_equals_plain_search():
+    """Made-up words stand for insults."""
+    r = random.Random(9)
+    weights = {" grol": 3.0, " snib": 2.5, " snibbet": 4.0, " old grol ": -3.0, " grolhat ": -3.0}
+    patterns = toxicity.automaton(weights)
+    for _ in range(300):
+        words = r.choices(["grol", "gr0l", "ѕnib", "SNIBBETS", "old", "grolhat", "ingrol", "fine", "a-b", "7"], k=r.randrange(12))
+        folded = toxicity.fold(r.choice([" ", "  ", ", "]).join(words))
+        total = sum(w for at in range(len(folded)) for p, w in weights.items() if folded.startswith(p, at))
+        assert toxicity.density(folded, patterns) == pytest.approx(math.log1p(max(total, 0) * 100 / max(len(folded.split()), 1)))

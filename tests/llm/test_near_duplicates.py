@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from reachlab.llm import embeddings, simhash
-from reachlab.llm.components import connected_components
+from reachlab.operators.components import connected_components
 
 
 def components(ids, linked):
@@ -123,3 +123,17 @@ def test_nearest_lattice_point():
     gap = ((y - near) ** 2).sum(axis=1)
     assert len(embeddings.NEIGHBOURS) == 240 and (gap <= 1 + 1e-9).all()
     assert all((((y - near - v) ** 2).sum(axis=1) >= gap - 1e-9).all() for v in embeddings.NEIGHBOURS)
+
+
+def test_cells_get_finer_and_still_hold_near_pairs():
+    r = np.random.default_rng(3)
+    a, b = r.normal(size=(2, 1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.93 * a + np.sqrt(1 - 0.93 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    shared = []
+    for points in (1, 2, 3):
+        x, y = (np.split(embeddings.lattice_cells(v, points), embeddings.TABLES, axis=1) for v in (a, b))
+        assert np.mean(np.any([(p[:, :, None] == q[:, None]).any(axis=(1, 2)) for p, q in zip(x, y)], axis=0)) >= 0.97
+        shared.append(sum((n * (n - 1)).sum() for n in (np.unique(t, return_counts=True)[1] for t in x)))
+    assert shared[1] < shared[0] / 20 and shared[2] < shared[1] / 5
