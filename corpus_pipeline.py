@@ -11,6 +11,12 @@ costs no more than its own tasks.
 
 The folder holds `documents`, `labels` (toxic or not, for some documents) and
 `benchmark` as Parquet; TOKENIZER_DIR names the folder of vocabularies.
+
+Documents with null or empty texts pass all stages but the third, which takes them as
+copies of each other and keeps the one with the smallest id. Rows without an id are
+kept; of repeated rows one stays if another row of their group has a smaller id, and
+all stay or go together otherwise. Other columns are handed on, except that the last
+stage puts `ids` in the place of `text`. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachlab.llm import decontamination, line_dedup, pieces, simhash, toxicity
-from reachlab.llm.batches import stored
+from reachlab.session import stored
 from reachlab.sources.tables import read_table
 
 #: Name and function of (spark, documents, folder of the tables) for each stage, in order.
