@@ -20,7 +20,8 @@ def test_digits_id_padding_and_truncation(spark):
 
 def test_residential_rules(spark):
     vals = [" a1 ", "F1M", "M2", "F1", "", None, "b2"]
-    norm = lambda c: F.upper(F.trim(c))
+    def norm(c):
+        return F.upper(F.trim(c))
     assert one_col(spark, vals, lambda c: is_residential(norm(c), "default")) == [True, True, False, False, False, False, True]
     assert one_col(spark, vals, lambda c: is_residential(norm(c), "abm")) == [True, False, True, False, False, False, True]
     assert one_col(spark, vals, lambda c: is_residential(norm(c), "no_roll")) == [True, False, False, False, False, False, True]
