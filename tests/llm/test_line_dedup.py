@@ -7,19 +7,14 @@ SCHEMA = "doc_id long, text string, line string, start int"
 
 def expected(texts, least):
     """Line by line: delete each run of at least `least` words that starts at an earlier place too."""
-    places, windows = {}, []
+    places, gone = {}, set()
     for doc, text in enumerate(texts):
         lines = [(i, line.strip(" \t\r")) for i, line in enumerate(text.split("\n")) if line.strip(" \t\r")]
         for a in range(len(lines)):
-            words, run = 0, []
-            for _, line in lines[a:]:
-                run.append(line)
-                words += len(line.split(" "))
-                if words >= least:
-                    key = tuple(run)
-                    windows.append((doc, [i for i, _ in lines[a : a + len(run)]], key, places.setdefault(key, (doc, a)) != (doc, a)))
-                    break
-    gone = {(doc, i) for doc, rows, _, later in windows if later for i in range(rows[0], rows[-1] + 1)}
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(line for _, line in lines[a:b])
+                if sum(len(line.split(" ")) for line in run) >= least and places.setdefault(run, (doc, a)) != (doc, a):
+                    gone |= {(doc, i) for i in range(lines[a][0], lines[b - 1][0] + 1)}
     return ["\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in enumerate(texts)]
 
 
@@ -32,6 +27,14 @@ def test_equals_line_by_line_search(spark):
     assert got == expected(texts, 6)
 
 
+def test_short_line_goes_with_the_run_that_another_place_had(spark):
+    passage = "one two three four five six seven eight nine ten"
+    texts = [f"{passage}\nfirst end", f"{passage}\nsecond end", f"start\n{passage}\nsecond end\nown end", "second end\nown end"]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = [row["text"] for row in dedup_lines(docs).orderBy("doc_id").collect()]
+    assert got == [texts[0], "second end", "start\nown end", texts[3]] == expected(texts, 10)
+
+
 def test_odd_rows(spark):
     long_line = "one two three four five six seven eight nine ten"
     rows = [(1, long_line), (2, f"{long_line}\nown words"), (3, None), (4, ""), (None, long_line), (2, f"{long_line}\nown words"), (5, "\n\n")]
