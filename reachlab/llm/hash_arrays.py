@@ -69,6 +69,20 @@ def add_up(group: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
                          for k in range(1, len(parts[0]))]
 
 
+def add_up_followers(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge the rows of one shard that hold keys, a 32-bit number that follows each, and counts.
+
+    Returns the distinct keys, the distinct followers as (place of the key << 32 | number), and their counts.
+    """
+    parts = [[unpack(x) for x in data] for data in group["data"].to_pylist()]
+    keys, at = np.unique(np.concatenate([np.cumsum(p[0], dtype=p[0].dtype) for p in parts]), return_inverse=True)
+    both = at.astype(np.uint64) << np.uint64(32) | np.concatenate([p[1] for p in parts]).astype(np.uint64)
+    order = np.argsort(both, kind="stable")
+    both = both[order]
+    first = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]]))
+    return keys, both[first], np.add.reduceat(np.concatenate([p[2] for p in parts]).astype(np.int64)[order], first)
+
+
 def save(folder: str, name: str, values: np.ndarray) -> None:
     os.makedirs(folder, exist_ok=True)
     part = f"{folder}/{uuid.uuid4().hex}.part"
@@ -95,11 +109,14 @@ class Arrays:
             self.open[name] = load(self.folder, name)
         return self.open[name]
 
-    def find(self, keys: np.ndarray, *names: str) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Place of each key over all shards, -1 if it is missing, and its values (0 if missing)."""
-        order = np.argsort(keys)
+    def find(self, keys: np.ndarray, *names: str, shard: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Place of each key over all shards, -1 if it is missing, and its values (0 if missing).
+
+        `shard` says where each key lies if that does not follow from the key.
+        """
+        order = np.argsort(keys) if shard is None else np.lexsort((keys, shard))
         keys, places, values = keys[order], np.full(len(keys), -1), [np.zeros(len(keys), np.int64) for _ in names]
-        shard = shard_of(keys, self.shards)
+        shard = shard_of(keys, self.shards) if shard is None else shard[order].astype(np.uint64)
         cuts = np.searchsorted(shard, np.arange(self.shards + 1, dtype=np.uint64))
         for s in np.flatnonzero(np.diff(cuts)):
             if self.offset[s] == self.offset[s + 1]:
@@ -114,11 +131,11 @@ class Arrays:
         return places, values
 
 
-def merge_shards(sent: DataFrame, shards: int, finish: Callable, ddl: str) -> DataFrame:
-    """Merge each shard in one task; `finish` gets its number, keys, sums and rows, and reports."""
+def merge_shards(sent: DataFrame, shards: int, finish: Callable, ddl: str, merge_rows: Callable = add_up) -> DataFrame:
+    """Merge each shard in one task; `finish` gets its number, what `merge_rows` made of it, and its rows, and reports."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["shard"]):
-            yield finish(group["shard"][0].as_py(), *add_up(group), group)
+            yield finish(group["shard"][0].as_py(), *merge_rows(group), group)
     return sent.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(merge, ddl)
 
 

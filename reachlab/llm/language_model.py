@@ -1,18 +1,20 @@
-"""Interpolated modified Kneser-Ney bigram model of a corpus.
+"""Interpolated modified Kneser-Ney model of a corpus, of three words (or two).
 
 The counts are made by Spark and kept as sorted hash arrays, which workers map
-into memory. Three steps build them:
+into memory. Four steps build them:
 
 1. words: how often each occurs; a word's number is its place in the arrays;
-2. pairs of neighbours: how often each occurs. The 64-bit key of a pair is a
-   reversible mix of the two numbers, so no two pairs share one;
-3. per word: how many pairs it begins (by their count: 1, 2, more) and ends.
+2. triples of neighbours: how often each word follows each pair. The 64-bit key of
+   a pair is a reversible mix of the two numbers, so no two pairs share one;
+3. pairs: how many different words come before each, from the distinct triples
+   (in a model of order 2, how often each occurs, and there are no triples);
+4. per word: how many pairs it begins (by their count: 1, 2, more) and ends.
 
 Tasks add up what they read before they send it, packed by shard, so a frequent
 word or pair is one entry per task.
 
 Words are runs of anything but white space, with A-Z in lower case; each text
-ends with an end token and starts after a start context. Null texts are empty
+ends with an end token and starts after as many start contexts as the model looks back. Null texts are empty
 texts. Words not seen in training share one place in the vocabulary. Without
 any training text, all tokens are unknown and get probability 1.
 """
@@ -31,18 +33,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reachlab.llm.batches import held_out, packed, utf8
-from reachlab.llm.hash_arrays import SENT, Arrays, merge_shards, narrow, save, send, shard_of, shared_folder
+from reachlab.llm.hash_arrays import SENT, Arrays, add_up_followers, merge_shards, narrow, save, send, shard_of, shared_folder
 from reachlab.sources.tables import read_table
 
 FOLDS = 10
+#: Words that the model sees at a time, the scored one included: 2 or 3.
+ORDER = 3
 #: Tokens that a task counts or scores at a time.
 CHUNK = 3_000_000
 #: The end token; no word can hold it.
 END = b"\n"
 _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _UNMIX = tuple(pow(m, -1, 1 << 64) for m in _MIX)
-#: Of a word: pairs it begins that occur once, twice and more often, and pairs it ends.
-USES = "once", "twice", "more", "ended"
+_LOW = np.uint64(0xFFFFFFFF)
+#: Of a context: what follows it with a count of 1, 2 and more, and the sum of these counts.
+FOLLOWERS = "once", "twice", "more", "total"
+#: Of a word: the same as a context, and the pairs it ends.
+USES = *FOLLOWERS, "ended"
+#: Numbers that hold for a whole shard travel with its first row.
+WITH_TOTALS = f"{SENT}, totals array<array<long>>"
 
 
 class Model(NamedTuple):
@@ -56,6 +65,9 @@ class Model(NamedTuple):
     discounts: tuple[float, float, float]
     lower_discounts: tuple[float, float, float]
     lower_rest: float  # mass that the discounts leave to the uniform distribution
+    contexts: tuple[int, ...]  # pairs that a third word follows; none in a model of order 2
+    triples: tuple[int, ...]
+    top_discounts: tuple[float, float, float]
 
 
 class Tokens(NamedTuple):
@@ -129,12 +141,29 @@ def number_keys(numbers: np.ndarray, words: int) -> np.ndarray:
     return numbers.astype(np.uint64) * np.uint64(((1 << 64) - 1) // (words + 1))
 
 
+def _followers(at: np.ndarray, counts: np.ndarray, contexts: int) -> list[np.ndarray]:
+    """FOLLOWERS of each context, from the context and count of each entry."""
+    return [*(np.bincount(at[k], minlength=contexts) for k in (counts == 1, counts == 2, counts > 2)),
+            np.bincount(at, counts, contexts).astype(np.int64)]
+
+
+def _totals(group: pa.Table) -> list[list[int]]:
+    return [t for row in group["totals"].to_pylist() for t in row or []] if "totals" in group.column_names else []
+
+
+def _with_totals(batch: pa.RecordBatch, totals: list[list[int]]) -> pa.RecordBatch:
+    column = pa.array([totals, *[None] * (batch.num_rows - 1)], pa.list_(pa.list_(pa.int64())))
+    return pa.RecordBatch.from_arrays([*batch.columns, column], names=["shard", "data", "totals"])
+
+
 def _report(names: str, *values) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array([v]) for v in values], names=names.split())
 
 
-def train(texts: DataFrame, folder: str) -> Model:
+def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
     """Count a model from the `text` column, and store its arrays in a new folder."""
+    if order not in (2, 3):
+        raise ValueError(f"order is {order}, not 2 or 3")
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.select(F.lit(0).alias("row"), "text")
 
@@ -164,37 +193,67 @@ def train(texts: DataFrame, folder: str) -> Model:
             keys, counts = np.unique(pair_keys(before(right, tokens.ends, words), right), return_counts=True)
             yield send(keys, shard_of(keys, shards), [counts])
 
-    def save_pairs(shard, keys, sums, _):
+    def count_triples(batches):
+        vocabulary = Arrays(folder, "words", tuple(sizes.values()))
+        for _, chunk in _chunks(batches):
+            tokens = split_texts(chunk)
+            right = vocabulary.find(tokens.hashes)[0][tokens.places]
+            left = before(right, tokens.ends, words)
+            contexts, at = np.unique(pair_keys(before(left, tokens.ends, words), left), return_inverse=True)
+            triples, counts = np.unique(at.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64), return_counts=True)
+            keys = contexts[triples >> np.uint64(32)]
+            yield send(keys, shard_of(keys, shards), [triples & _LOW, counts])
+
+    def save_triples(shard, contexts, triples, counts, _):
+        at = (triples >> np.uint64(32)).astype(np.int64)
+        save(folder, f"triples-keys-{shard}", triples)
+        save(folder, f"triples-count-{shard}", narrow(counts))
+        save(folder, f"contexts-keys-{shard}", contexts)
+        for name, values in zip(FOLLOWERS, _followers(at, counts, len(contexts))):
+            save(folder, f"contexts-{name}-{shard}", narrow(values))
+        keys, times = np.unique(pair_keys(pair_words(contexts)[1][at], triples & _LOW), return_counts=True)
+        return _with_totals(send(keys, shard_of(keys, shards), [times]), [[3, shard, len(triples), len(contexts), *_frequencies(counts)]])
+
+    def save_pairs(shard, keys, sums, group):
         save(folder, f"pairs-keys-{shard}", keys)
         save(folder, f"pairs-count-{shard}", narrow(sums[0]))
         left, right = pair_words(keys)
         numbers, at = np.unique(np.concatenate([left, right]), return_inverse=True)
-        begun, ended = at[: len(left)], at[len(left) :]
-        parts = [np.bincount(begun[k], minlength=len(numbers)) for k in (sums[0] == 1, sums[0] == 2, sums[0] > 2)]
+        parts = _followers(at[: len(left)], sums[0], len(numbers))
         out = number_keys(numbers, words)
-        batch = send(out, shard_of(out, shards), [*parts, np.bincount(ended, minlength=len(numbers))])
-        # What holds for the whole shard travels with its first row.
-        totals = [[shard, len(keys), *_frequencies(sums[0])], *[None] * (batch.num_rows - 1)]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(totals, pa.list_(pa.int64()))], names=["shard", "data", "totals"])
+        batch = send(out, shard_of(out, shards), [*parts, np.bincount(at[len(left) :], minlength=len(numbers))])
+        return _with_totals(batch, [[2, shard, len(keys), 0, *_frequencies(sums[0])], *_totals(group)])
 
     def save_uses(shard, keys, sums, group):
         save(folder, f"uses-keys-{shard}", keys)
         for name, values in zip(USES, sums):
             save(folder, f"uses-{name}-{shard}", narrow(values))
-        totals = pa.array([[t for t in group["totals"].to_pylist() if t]], pa.list_(pa.list_(pa.int64())))
-        return _report("shard words frequencies totals", shard, len(keys), _frequencies(sums[3]), totals)
-
-    pairs = merge_shards(texts.mapInArrow(count_pairs, SENT), shards, save_pairs, f"{SENT}, totals array<long>")
-    found_uses = merge_shards(pairs, shards, save_uses, "shard long, words long, frequencies array<long>, totals array<array<long>>").collect()
-    totals = {t[0]: t[1:] for r in found_uses for t in r["totals"]}
-    pair_frequencies = [sum(t[k] for t in totals.values()) for k in range(1, 5)]
-    frequencies = [sum(r["frequencies"][k] for r in found_uses) for k in range(5)]
-    n_pairs, lower = sum(t[0] for t in totals.values()), _discounts(frequencies[:4])
-    rest = lower[0] * frequencies[0] + lower[1] * frequencies[1] + lower[2] * frequencies[4]
-    return Model(folder, tuple(sizes.values()), sum(r["tokens"] for r in found),
-                 tuple(totals.get(s, [0])[0] for s in range(shards)),
-                 tuple((dict.fromkeys(range(shards), 0) | {r["shard"]: r["words"] for r in found_uses}).values()),
-                 _discounts(pair_frequencies), lower, rest / n_pairs if n_pairs else 1.0)
+        own = [1, shard, len(keys), 0, *_frequencies(sums[-1])]
+        return _report("totals", pa.array([[own, *_totals(group)]], pa.list_(pa.list_(pa.int64()))))
+
+    if order == 3:
+        triples = merge_shards(texts.mapInArrow(count_triples, SENT), shards, save_triples, WITH_TOTALS, add_up_followers)
+        pairs = merge_shards(triples, shards, save_pairs, WITH_TOTALS)
+    else:
+        pairs = merge_shards(texts.mapInArrow(count_pairs, SENT), shards, save_pairs, WITH_TOTALS)
+    # Entries, contexts and frequencies of each shard, by the length of what it holds.
+    totals = np.zeros((4, shards, 7), np.int64)
+    for row in merge_shards(pairs, shards, save_uses, "totals array<array<long>>").collect():
+        for length, shard, *numbers in row["totals"]:
+            totals[length, shard] = numbers
+    frequencies = totals[:, :, 2:].sum(axis=1).tolist()
+    top, middle, lower = (_discounts(frequencies[k][:4]) for k in (3, 2, 1))
+    n_pairs = int(totals[2, :, 0].sum())
+    rest = lower[0] * frequencies[1][0] + lower[1] * frequencies[1][1] + lower[2] * frequencies[1][4]
+    entries = [tuple(x) for x in totals[:, :, 0].tolist()]
+    return Model(folder, tuple(sizes.values()), sum(r["tokens"] for r in found), entries[2], entries[1], middle, lower,
+                 rest / n_pairs if n_pairs else 1.0, tuple(totals[3, :, 1].tolist()), entries[3], top)
+
+
+def interpolated(times: np.ndarray, backing: np.ndarray, total: np.ndarray, discounts: Sequence[float], lower: np.ndarray) -> np.ndarray:
+    """Probability of a word after a context: its own discounted share, and what the discounts leave by the shorter context."""
+    direct = times - np.array([0.0, *discounts])[np.minimum(times, 3)]
+    return np.where(total > 0, (direct + backing * lower) / np.maximum(total, 1), lower)
 
 
 class Scorer:
@@ -202,37 +261,50 @@ class Scorer:
 
     def __init__(self, model: Model) -> None:
         self.model = model
-        self.words, self.pairs, self.uses = (Arrays(model.folder, k, s) for k, s in
-                                             (("words", model.words), ("pairs", model.pairs), ("uses", model.uses)))
-        self.texts = int(self.words.find(np.array([xxhash.xxh3_64_intdigest(END)], np.uint64), "count")[1][0][0])
+        self.words, self.pairs, self.uses, self.contexts, self.triples = (
+            Arrays(model.folder, k, getattr(model, k)) for k in ("words", "pairs", "uses", "contexts", "triples"))
 
     def score(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text: tokens, known tokens, log10 probability by word counts alone, and by the model."""
         model, tokens = self.model, split_texts(texts)
         size, n_words, n_pairs = len(tokens.hashes), sum(model.words), max(sum(model.pairs), 1)
         numbers, (count,) = self.words.find(tokens.hashes, "count")
-        numbers, count = np.append(numbers, n_words), np.append(count, self.texts)  # the start context comes last
+        numbers = np.append(numbers, n_words)  # the start context comes last
         known = np.flatnonzero(numbers >= 0)
-        uses = np.zeros((4, size + 1), np.int64)
+        uses = np.zeros((len(USES), size + 1), np.int64)
         uses[:, known] = self.uses.find(number_keys(numbers[known], n_words), *USES)[1]
         discount = np.array([0.0, *model.lower_discounts])
-        lower = (uses[3] - discount[np.minimum(uses[3], 3)]) / n_pairs + model.lower_rest / (n_words + 1)
-        backing = model.discounts @ uses[:3] / np.maximum(count, 1)
+        lower = (uses[4] - discount[np.minimum(uses[4], 3)]) / n_pairs + model.lower_rest / (n_words + 1)
 
         right = tokens.places
         left = before(right, tokens.ends, size)
         seen = np.flatnonzero((numbers[left] >= 0) & (numbers[right] >= 0))
         times = np.zeros(len(right), np.int64)
         times[seen] = self.pairs.find(pair_keys(numbers[left[seen]], numbers[right[seen]]), "count")[1][0]
-        discount = np.array([0.0, *model.discounts])
-        direct = (times - discount[np.minimum(times, 3)]) / np.maximum(count[left], 1)
-        chance = np.where(count[left] > 0, direct + backing[left] * lower[right], lower[right])
+        chance = interpolated(times, (model.discounts @ uses[:3])[left], uses[3][left], model.discounts, lower[right])
+        if sum(model.triples):
+            chance = self._after_pairs(numbers[before(left, tokens.ends, size)], numbers[left], numbers[right], chance)
 
         starts = np.concatenate([[0], tokens.ends[:-1]])
         base = np.log10((count[:size] + 0.1) / (model.tokens + 0.1 * (n_words + 1)))
         return (np.diff(tokens.ends, prepend=0), np.add.reduceat((count[right] > 0).astype(np.int64), starts),
                 np.add.reduceat(base[right], starts), np.add.reduceat(np.log10(chance), starts))
 
+    def _after_pairs(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probability of the third words after the first two (numbers, -1 if unknown); `lower` is that after the second alone."""
+        at = np.flatnonzero((first >= 0) & (second >= 0))
+        places, uses = self.contexts.find(pair_keys(first[at], second[at]), *FOLLOWERS)
+        found = places >= 0
+        at, places, uses = at[found], places[found], [u[found] for u in uses]
+        shard = np.searchsorted(self.contexts.offset, places, "right") - 1
+        known = np.flatnonzero(third[at] >= 0)
+        keys = (places - self.contexts.offset[shard])[known].astype(np.uint64) << np.uint64(32) | third[at[known]].astype(np.uint64)
+        times = np.zeros(len(at), np.int64)
+        times[known] = self.triples.find(keys, "count", shard=shard[known])[1][0]
+        chance = lower.copy()
+        chance[at] = interpolated(times, np.array(self.model.top_discounts) @ np.array(uses[:3]), uses[3], self.model.top_discounts, lower[at])
+        return chance
+
 
 def score(docs: DataFrame, model: Model, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """`row` (a struct of the columns to carry), n_tokens, n_known, base_score, score and perplexity of each text."""

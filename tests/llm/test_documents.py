@@ -97,18 +97,13 @@ def test_long_texts_are_read_in_pieces(monkeypatch):
 
 # Language model
 
-def plain_model(train, texts):
+def plain_model(train, texts, order):
     """Interpolated modified Kneser-Ney, written with dictionaries."""
     split = lambda t: [*(t or "").lower().split(), "</s>"]
-    pairs, words = Counter(), Counter()
-    for t in train:
-        tokens = split(t)
-        words.update(tokens)
-        pairs.update(zip(["<s>", *tokens], tokens))
-    ended, begun, total = Counter(b for _, b in pairs), defaultdict(list), Counter()
-    for (a, _), n in pairs.items():
-        begun[a].append(n)
-        total[a] += n
+
+    def grams(text):
+        tokens = ["<s>"] * (order - 1) + split(text)
+        return [tuple(tokens[i : i + order]) for i in range(len(tokens) - order + 1)]
 
     def discounts(values):
         n = [sum(v == k for v in values) for k in (1, 2, 3, 4)]
@@ -116,26 +111,35 @@ def plain_model(train, texts):
             return [0, 0.5, 1, 1.5]
         y = n[0] / (n[0] + 2 * n[1])
         return [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k), 0.95 * k) for k in (1, 2, 3))]
-    d, low = discounts(pairs.values()), discounts(ended.values())
-    rest = sum(low[min(v, 3)] for v in ended.values()) / len(pairs) / (len(words) + 1)
-
-    def chance(a, b):
-        lower = (ended[b] - low[min(ended[b], 3)]) / len(pairs) + rest
-        if not total[a]:
-            return lower
-        n = pairs[a, b]
-        return (n - d[min(n, 3)] + sum(d[min(v, 3)] for v in begun[a]) * lower) / total[a]
-    return [sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *split(t)], split(t))) for t in texts]
-
 
-def test_model_equals_plain_version(spark):
+    counts = [Counter(g for t in train for g in grams(t))]  # longest first
+    while len(counts) < order:
+        counts.append(Counter(g[1:] for g in counts[-1]))
+    after = [defaultdict(list) for _ in counts]
+    for level, found in zip(after, counts):
+        for gram, n in found.items():
+            level[gram[:-1]].append(n)
+    cut = [discounts(c.values()) for c in counts]
+    words = len({w for t in train for w in split(t)})
+
+    def chance(gram, level=0):
+        if level == order:
+            return 1 / (words + 1)
+        lower, others, n = chance(gram[1:], level + 1), after[level][gram[:-1]], counts[level][gram]
+        d = cut[level]
+        return (n - d[min(n, 3)] + sum(d[min(v, 3)] for v in others) * lower) / sum(others) if others else lower
+    return [sum(math.log10(chance(g)) for g in grams(t)) for t in texts]
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_model_equals_plain_version(spark, order):
     r = random.Random(4)
     texts = [" ".join(r.choices(["A", "b", "c", "dd", "e", "f", "g" * r.randint(1, 9)], k=r.randint(0, 40))) for _ in range(80)]
     train, other = texts[:60], [*texts[60:], None, "unseen words only", "x " * 5000]
-    model = language_model.train(spark.createDataFrame([(t,) for t in train], "text string"), shared_folder(spark))
+    model = language_model.train(spark.createDataFrame([(t,) for t in train], "text string"), shared_folder(spark), order)
     found = language_model.score(spark.createDataFrame(list(enumerate(train + other)), "doc_id long, text string"), model)
     rows = found.orderBy("row.doc_id").collect()
-    assert np.allclose([x["score"] for x in rows], plain_model(train, train + other))
+    assert np.allclose([x["score"] for x in rows], plain_model(train, train + other, order))
     assert model.tokens == sum(len(t.split()) + 1 for t in train)
     assert [x["n_tokens"] for x in rows] == [len((t or "").split()) + 1 for t in train + other]
 
