@@ -91,6 +91,13 @@ def save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(part, f"{folder}/{name}.npy")
 
 
+def save_counts(folder: str, kind: str, name: str, shard: int, values: np.ndarray) -> None:
+    """Save numbers that are mostly small: a byte for each, and those above 254 once more, with their places."""
+    large = np.flatnonzero(values > 254)
+    save(folder, f"{kind}-{name}_large-{shard}", np.stack([large, values[large]]).astype(np.int64))
+    save(folder, f"{kind}-{name}-{shard}", np.minimum(values, 255).astype(np.uint8))
+
+
 def load(folder: str, name: str) -> np.ndarray:
     return np.load(f"{folder}/{name}.npy", mmap_mode="r")
 
@@ -109,12 +116,44 @@ class Arrays:
             self.open[name] = load(self.folder, name)
         return self.open[name]
 
+    def numbers(self, name: str, shard: int, at: np.ndarray) -> np.ndarray:
+        """Values at some places of a shard; arrays of single bytes are those of `save_counts`."""
+        stored = self.values(name, shard)
+        found = stored[at].astype(np.int64)
+        if stored.dtype == np.uint8:
+            large = np.flatnonzero(found == 255)
+            if len(large):
+                places, values = self.values(f"{name}_large", shard)
+                found[large] = values[np.searchsorted(places, at[large])]
+        return found
+
+    def find_in_ranges(self, shard: np.ndarray, start: np.ndarray, size: np.ndarray, keys: np.ndarray, name: str) -> np.ndarray:
+        """Value of each key, 0 if missing, where each has its own sorted range of a shard to lie in."""
+        out = np.zeros(len(keys), np.int64)
+        order = np.argsort(narrow(shard), kind="stable")
+        cuts = np.searchsorted(shard[order], np.arange(self.shards + 1))
+        for s in np.flatnonzero(np.diff(cuts)):
+            mine, own = order[cuts[s] : cuts[s + 1]], self.values("keys", s)
+            at, left, sought = start[mine].copy(), size[mine].copy(), keys[mine]
+            wide = np.flatnonzero(left > 1)
+            while len(wide):
+                half = left[wide] // 2
+                up = own[at[wide] + half] <= sought[wide]
+                at[wide] += half * up
+                left[wide] = np.where(up, left[wide] - half, half)
+                wide = wide[left[wide] > 1]
+            hit = own[at] == sought
+            out[mine[hit]] = self.numbers(name, s, at[hit])
+        return out
+
     def find(self, keys: np.ndarray, *names: str, shard: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
         """Place of each key over all shards, -1 if it is missing, and its values (0 if missing).
 
         `shard` says where each key lies if that does not follow from the key.
         """
-        order = np.argsort(keys) if shard is None else np.lexsort((keys, shard))
+        order = np.argsort(keys)
+        if shard is not None:
+            order = order[np.argsort(narrow(shard)[order], kind="stable")]
         keys, places, values = keys[order], np.full(len(keys), -1), [np.zeros(len(keys), np.int64) for _ in names]
         shard = shard_of(keys, self.shards) if shard is None else shard[order].astype(np.uint64)
         cuts = np.searchsorted(shard, np.arange(self.shards + 1, dtype=np.uint64))
@@ -127,7 +166,7 @@ class Arrays:
             to = order[cuts[s] : cuts[s + 1]][hit]
             places[to] = at[hit] + self.offset[s]
             for name, out in zip(names, values):
-                out[to] = self.values(name, s)[at[hit]]
+                out[to] = self.numbers(name, s, at[hit])
         return places, values
 
 

@@ -5,7 +5,7 @@ into memory. Four steps build them:
 
 1. words: how often each occurs; a word's number is its place in the arrays;
 2. triples of neighbours: how often each word follows each pair. The 64-bit key of
-   a pair is a reversible mix of the two numbers, so no two pairs share one;
+   a pair holds both numbers, so no two pairs share one;
 3. pairs: how many different words come before each, from the distinct triples
    (in a model of order 2, how often each occurs, and there are no triples);
 4. per word: how many pairs it begins (by their count: 1, 2, more) and ends.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reachlab.llm.batches import held_out, packed, utf8
-from reachlab.llm.hash_arrays import SENT, Arrays, add_up_followers, merge_shards, narrow, save, send, shard_of, shared_folder
+from reachlab.llm.hash_arrays import SENT, Arrays, add_up_followers, merge_shards, save, save_counts, send, shard_of, shared_folder
 from reachlab.sources.tables import read_table
 
 FOLDS = 10
@@ -44,7 +44,6 @@ CHUNK = 3_000_000
 #: The end token; no word can hold it.
 END = b"\n"
 _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-_UNMIX = tuple(pow(m, -1, 1 << 64) for m in _MIX)
 _LOW = np.uint64(0xFFFFFFFF)
 #: Of a context: what follows it with a count of 1, 2 and more, and the sum of these counts.
 FOLLOWERS = "once", "twice", "more", "total"
@@ -105,14 +104,24 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    x = (left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)) * np.uint64(_MIX[0])
-    return (x ^ x >> np.uint64(32)) * np.uint64(_MIX[1])
+    return left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
 
 
 def pair_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    x = keys * np.uint64(_UNMIX[1])
-    x = (x ^ x >> np.uint64(32)) * np.uint64(_UNMIX[0])
-    return (x >> np.uint64(32)).astype(np.int64), (x & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return (keys >> np.uint64(32)).astype(np.int64), (keys & _LOW).astype(np.int64)
+
+
+def pair_shards(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Spread pairs evenly; the pairs of a frequent word go to all shards."""
+    x = keys * np.uint64(_MIX[0])
+    return shard_of((x ^ x >> np.uint64(32)) * np.uint64(_MIX[1]), shards)
+
+
+def send_pairs(keys: np.ndarray, shards: int, values: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """Sorted pairs and their values as one row for each shard. Neighbours share their first word, so they pack well."""
+    shard = pair_shards(keys, shards)
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    return send(keys[order], shard[order], [v[order] for v in values])
 
 
 def _discounts(n: Sequence[int]) -> tuple[float, float, float]:
@@ -176,7 +185,7 @@ def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
 
     def save_words(shard, keys, sums, _):
         save(folder, f"words-keys-{shard}", keys)
-        save(folder, f"words-count-{shard}", narrow(sums[0]))
+        save_counts(folder, "words", "count", shard, sums[0])
         return _report("shard words tokens", shard, len(keys), int(sums[0].sum()))
 
     found = merge_shards(texts.mapInArrow(count_words, SENT), shards, save_words, "shard long, words long, tokens long").collect()
@@ -191,7 +200,7 @@ def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
             tokens = split_texts(chunk)
             right = vocabulary.find(tokens.hashes)[0][tokens.places]
             keys, counts = np.unique(pair_keys(before(right, tokens.ends, words), right), return_counts=True)
-            yield send(keys, shard_of(keys, shards), [counts])
+            yield send_pairs(keys, shards, [counts])
 
     def count_triples(batches):
         vocabulary = Arrays(folder, "words", tuple(sizes.values()))
@@ -202,21 +211,24 @@ def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
             contexts, at = np.unique(pair_keys(before(left, tokens.ends, words), left), return_inverse=True)
             triples, counts = np.unique(at.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64), return_counts=True)
             keys = contexts[triples >> np.uint64(32)]
-            yield send(keys, shard_of(keys, shards), [triples & _LOW, counts])
+            yield send_pairs(keys, shards, [triples & _LOW, counts])
 
     def save_triples(shard, contexts, triples, counts, _):
         at = (triples >> np.uint64(32)).astype(np.int64)
-        save(folder, f"triples-keys-{shard}", triples)
-        save(folder, f"triples-count-{shard}", narrow(counts))
+        # The last words of a context's triples lie together, from its `start` on.
+        save(folder, f"triples-keys-{shard}", (triples & _LOW).astype(np.uint32))
+        save_counts(folder, "triples", "count", shard, counts)
         save(folder, f"contexts-keys-{shard}", contexts)
+        starts = np.searchsorted(at, np.arange(len(contexts)))
+        save(folder, f"contexts-start-{shard}", starts.astype(np.uint32 if len(at) < 1 << 32 else np.int64))
         for name, values in zip(FOLLOWERS, _followers(at, counts, len(contexts))):
-            save(folder, f"contexts-{name}-{shard}", narrow(values))
+            save_counts(folder, "contexts", name, shard, values)
         keys, times = np.unique(pair_keys(pair_words(contexts)[1][at], triples & _LOW), return_counts=True)
-        return _with_totals(send(keys, shard_of(keys, shards), [times]), [[3, shard, len(triples), len(contexts), *_frequencies(counts)]])
+        return _with_totals(send_pairs(keys, shards, [times]), [[3, shard, len(triples), len(contexts), *_frequencies(counts)]])
 
     def save_pairs(shard, keys, sums, group):
         save(folder, f"pairs-keys-{shard}", keys)
-        save(folder, f"pairs-count-{shard}", narrow(sums[0]))
+        save_counts(folder, "pairs", "count", shard, sums[0])
         left, right = pair_words(keys)
         numbers, at = np.unique(np.concatenate([left, right]), return_inverse=True)
         parts = _followers(at[: len(left)], sums[0], len(numbers))
@@ -227,7 +239,7 @@ def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
     def save_uses(shard, keys, sums, group):
         save(folder, f"uses-keys-{shard}", keys)
         for name, values in zip(USES, sums):
-            save(folder, f"uses-{name}-{shard}", narrow(values))
+            save_counts(folder, "uses", name, shard, values)
         own = [1, shard, len(keys), 0, *_frequencies(sums[-1])]
         return _report("totals", pa.array([[own, *_totals(group)]], pa.list_(pa.list_(pa.int64()))))
 
@@ -280,7 +292,8 @@ class Scorer:
         left = before(right, tokens.ends, size)
         seen = np.flatnonzero((numbers[left] >= 0) & (numbers[right] >= 0))
         times = np.zeros(len(right), np.int64)
-        times[seen] = self.pairs.find(pair_keys(numbers[left[seen]], numbers[right[seen]]), "count")[1][0]
+        keys = pair_keys(numbers[left[seen]], numbers[right[seen]])
+        times[seen] = self.pairs.find(keys, "count", shard=pair_shards(keys, self.pairs.shards))[1][0]
         chance = interpolated(times, (model.discounts @ uses[:3])[left], uses[3][left], model.discounts, lower[right])
         if sum(model.triples):
             chance = self._after_pairs(numbers[before(left, tokens.ends, size)], numbers[left], numbers[right], chance)
@@ -293,16 +306,16 @@ class Scorer:
     def _after_pairs(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """Probability of the third words after the first two (numbers, -1 if unknown); `lower` is that after the second alone."""
         at = np.flatnonzero((first >= 0) & (second >= 0))
-        places, uses = self.contexts.find(pair_keys(first[at], second[at]), *FOLLOWERS)
+        keys = pair_keys(first[at], second[at])
+        shard = pair_shards(keys, self.contexts.shards)
+        places, (start, *uses) = self.contexts.find(keys, "start", *FOLLOWERS, shard=shard)
         found = places >= 0
-        at, places, uses = at[found], places[found], [u[found] for u in uses]
-        shard = np.searchsorted(self.contexts.offset, places, "right") - 1
+        at, shard, start, uses = at[found], shard[found], start[found], np.array(uses)[:, found]
         known = np.flatnonzero(third[at] >= 0)
-        keys = (places - self.contexts.offset[shard])[known].astype(np.uint64) << np.uint64(32) | third[at[known]].astype(np.uint64)
         times = np.zeros(len(at), np.int64)
-        times[known] = self.triples.find(keys, "count", shard=shard[known])[1][0]
+        times[known] = self.triples.find_in_ranges(shard[known], start[known], uses[:3, known].sum(axis=0), third[at[known]], "count")
         chance = lower.copy()
-        chance[at] = interpolated(times, np.array(self.model.top_discounts) @ np.array(uses[:3]), uses[3], self.model.top_discounts, lower[at])
+        chance[at] = interpolated(times, np.array(self.model.top_discounts) @ uses[:3], uses[3], self.model.top_discounts, lower[at])
         return chance
 
 

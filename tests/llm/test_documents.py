@@ -135,7 +135,7 @@ def plain_model(train, texts, order):
 def test_model_equals_plain_version(spark, order):
     r = random.Random(4)
     texts = [" ".join(r.choices(["A", "b", "c", "dd", "e", "f", "g" * r.randint(1, 9)], k=r.randint(0, 40))) for _ in range(80)]
-    train, other = texts[:60], [*texts[60:], None, "unseen words only", "x " * 5000]
+    train, other = [*texts[:60], "c " * 700], [*texts[60:], None, "unseen words only", "x " * 5000]
     model = language_model.train(spark.createDataFrame([(t,) for t in train], "text string"), shared_folder(spark), order)
     found = language_model.score(spark.createDataFrame(list(enumerate(train + other)), "doc_id long, text string"), model)
     rows = found.orderBy("row.doc_id").collect()
