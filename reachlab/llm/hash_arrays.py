@@ -102,6 +102,19 @@ def load(folder: str, name: str) -> np.ndarray:
     return np.load(f"{folder}/{name}.npy", mmap_mode="r")
 
 
+def search_ranges(values: np.ndarray, start: np.ndarray, size: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """Place of the last value up to each sought one, where each has its own sorted range of at least one value to lie in."""
+    at, left = start.copy(), size.copy()
+    wide = np.flatnonzero(left > 1)
+    while len(wide):
+        half = left[wide] // 2
+        up = values[at[wide] + half] <= sought[wide]
+        at[wide] += half * up
+        left[wide] = np.where(up, left[wide] - half, half)
+        wide = wide[left[wide] > 1]
+    return at
+
+
 class Arrays:
     """Searches the sorted arrays of a model; each is mapped when first needed."""
 
@@ -127,25 +140,6 @@ class Arrays:
                 found[large] = values[np.searchsorted(places, at[large])]
         return found
 
-    def find_in_ranges(self, shard: np.ndarray, start: np.ndarray, size: np.ndarray, keys: np.ndarray, name: str) -> np.ndarray:
-        """Value of each key, 0 if missing, where each has its own sorted range of a shard to lie in."""
-        out = np.zeros(len(keys), np.int64)
-        order = np.argsort(narrow(shard), kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        for s in np.flatnonzero(np.diff(cuts)):
-            mine, own = order[cuts[s] : cuts[s + 1]], self.values("keys", s)
-            at, left, sought = start[mine].copy(), size[mine].copy(), keys[mine]
-            wide = np.flatnonzero(left > 1)
-            while len(wide):
-                half = left[wide] // 2
-                up = own[at[wide] + half] <= sought[wide]
-                at[wide] += half * up
-                left[wide] = np.where(up, left[wide] - half, half)
-                wide = wide[left[wide] > 1]
-            hit = own[at] == sought
-            out[mine[hit]] = self.numbers(name, s, at[hit])
-        return out
-
     def find(self, keys: np.ndarray, *names: str, shard: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
         """Place of each key over all shards, -1 if it is missing, and its values (0 if missing).
 

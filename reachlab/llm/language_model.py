@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reachlab.llm.batches import held_out, packed, utf8
-from reachlab.llm.hash_arrays import SENT, Arrays, add_up_followers, merge_shards, save, save_counts, send, shard_of, shared_folder
+from reachlab.llm.hash_arrays import SENT, Arrays, add_up_followers, merge_shards, narrow, save, save_counts, search_ranges, send, shard_of, shared_folder
 from reachlab.sources.tables import read_table
 
 FOLDS = 10
@@ -47,6 +47,8 @@ _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _LOW = np.uint64(0xFFFFFFFF)
 #: Of a context: what follows it with a count of 1, 2 and more, and the sum of these counts.
 FOLLOWERS = "once", "twice", "more", "total"
+#: Contexts for which the start of their triples is stored in full; the others have their distance from it.
+BLOCK = 256
 #: Of a word: the same as a context, and the pairs it ends.
 USES = *FOLLOWERS, "ended"
 #: Numbers that hold for a whole shard travel with its first row.
@@ -64,8 +66,7 @@ class Model(NamedTuple):
     discounts: tuple[float, float, float]
     lower_discounts: tuple[float, float, float]
     lower_rest: float  # mass that the discounts leave to the uniform distribution
-    contexts: tuple[int, ...]  # pairs that a third word follows; none in a model of order 2
-    triples: tuple[int, ...]
+    triples: tuple[int, ...]  # none in a model of order 2
     top_discounts: tuple[float, float, float]
 
 
@@ -218,29 +219,33 @@ def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
         # The last words of a context's triples lie together, from its `start` on.
         save(folder, f"triples-keys-{shard}", (triples & _LOW).astype(np.uint32))
         save_counts(folder, "triples", "count", shard, counts)
-        save(folder, f"contexts-keys-{shard}", contexts)
         starts = np.searchsorted(at, np.arange(len(contexts)))
-        save(folder, f"contexts-start-{shard}", starts.astype(np.uint32 if len(at) < 1 << 32 else np.int64))
+        save(folder, f"contexts-block-{shard}", starts[::BLOCK])
+        inside = starts - np.repeat(starts[::BLOCK], BLOCK)[: len(starts)]
+        save(folder, f"contexts-start-{shard}", inside.astype(np.promote_types(np.uint16, narrow(inside).dtype)))
         for name, values in zip(FOLLOWERS, _followers(at, counts, len(contexts))):
             save_counts(folder, "contexts", name, shard, values)
         keys, times = np.unique(pair_keys(pair_words(contexts)[1][at], triples & _LOW), return_counts=True)
-        return _with_totals(send_pairs(keys, shards, [times]), [[3, shard, len(triples), len(contexts), *_frequencies(counts)]])
+        return _with_totals(send_pairs(keys, shards, [times]), [[3, shard, len(triples), *_frequencies(counts)]])
 
     def save_pairs(shard, keys, sums, group):
         save(folder, f"pairs-keys-{shard}", keys)
         save_counts(folder, "pairs", "count", shard, sums[0])
         left, right = pair_words(keys)
+        # All pairs but those at the end of a text are contexts, in the same order; that of two starts comes last.
+        end = Arrays(folder, "words", tuple(sizes.values())).find(np.array([xxhash.xxh3_64_intdigest(END)], np.uint64))[0][0]
+        save(folder, f"pairs-final-{shard}", np.flatnonzero(right == end))
         numbers, at = np.unique(np.concatenate([left, right]), return_inverse=True)
         parts = _followers(at[: len(left)], sums[0], len(numbers))
         out = number_keys(numbers, words)
         batch = send(out, shard_of(out, shards), [*parts, np.bincount(at[len(left) :], minlength=len(numbers))])
-        return _with_totals(batch, [[2, shard, len(keys), 0, *_frequencies(sums[0])], *_totals(group)])
+        return _with_totals(batch, [[2, shard, len(keys), *_frequencies(sums[0])], *_totals(group)])
 
     def save_uses(shard, keys, sums, group):
         save(folder, f"uses-keys-{shard}", keys)
         for name, values in zip(USES, sums):
             save_counts(folder, "uses", name, shard, values)
-        own = [1, shard, len(keys), 0, *_frequencies(sums[-1])]
+        own = [1, shard, len(keys), *_frequencies(sums[-1])]
         return _report("totals", pa.array([[own, *_totals(group)]], pa.list_(pa.list_(pa.int64()))))
 
     if order == 3:
@@ -248,18 +253,18 @@ def train(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
         pairs = merge_shards(triples, shards, save_pairs, WITH_TOTALS)
     else:
         pairs = merge_shards(texts.mapInArrow(count_pairs, SENT), shards, save_pairs, WITH_TOTALS)
-    # Entries, contexts and frequencies of each shard, by the length of what it holds.
-    totals = np.zeros((4, shards, 7), np.int64)
+    # Entries and frequencies of each shard, by the length of what it holds.
+    totals = np.zeros((4, shards, 6), np.int64)
     for row in merge_shards(pairs, shards, save_uses, "totals array<array<long>>").collect():
         for length, shard, *numbers in row["totals"]:
             totals[length, shard] = numbers
-    frequencies = totals[:, :, 2:].sum(axis=1).tolist()
+    frequencies = totals[:, :, 1:].sum(axis=1).tolist()
     top, middle, lower = (_discounts(frequencies[k][:4]) for k in (3, 2, 1))
     n_pairs = int(totals[2, :, 0].sum())
     rest = lower[0] * frequencies[1][0] + lower[1] * frequencies[1][1] + lower[2] * frequencies[1][4]
     entries = [tuple(x) for x in totals[:, :, 0].tolist()]
     return Model(folder, tuple(sizes.values()), sum(r["tokens"] for r in found), entries[2], entries[1], middle, lower,
-                 rest / n_pairs if n_pairs else 1.0, tuple(totals[3, :, 1].tolist()), entries[3], top)
+                 rest / n_pairs if n_pairs else 1.0, entries[3], top)
 
 
 def interpolated(times: np.ndarray, backing: np.ndarray, total: np.ndarray, discounts: Sequence[float], lower: np.ndarray) -> np.ndarray:
@@ -273,8 +278,9 @@ class Scorer:
 
     def __init__(self, model: Model) -> None:
         self.model = model
-        self.words, self.pairs, self.uses, self.contexts, self.triples = (
-            Arrays(model.folder, k, getattr(model, k)) for k in ("words", "pairs", "uses", "contexts", "triples"))
+        self.words, self.pairs, self.uses, self.triples = (
+            Arrays(model.folder, k, getattr(model, k)) for k in ("words", "pairs", "uses", "triples"))
+        self.contexts = Arrays(model.folder, "contexts", model.pairs)
 
     def score(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text: tokens, known tokens, log10 probability by word counts alone, and by the model."""
@@ -291,31 +297,39 @@ class Scorer:
         right = tokens.places
         left = before(right, tokens.ends, size)
         seen = np.flatnonzero((numbers[left] >= 0) & (numbers[right] >= 0))
-        times = np.zeros(len(right), np.int64)
+        times, places = np.zeros(len(right), np.int64), np.full(len(right), -1)
         keys = pair_keys(numbers[left[seen]], numbers[right[seen]])
-        times[seen] = self.pairs.find(keys, "count", shard=pair_shards(keys, self.pairs.shards))[1][0]
+        places[seen], (times[seen],) = self.pairs.find(keys, "count", shard=pair_shards(keys, self.pairs.shards))
         chance = interpolated(times, (model.discounts @ uses[:3])[left], uses[3][left], model.discounts, lower[right])
         if sum(model.triples):
-            chance = self._after_pairs(numbers[before(left, tokens.ends, size)], numbers[left], numbers[right], chance)
+            chance = self._after_pairs(before(places, tokens.ends, -2), numbers[right], chance)
 
         starts = np.concatenate([[0], tokens.ends[:-1]])
         base = np.log10((count[:size] + 0.1) / (model.tokens + 0.1 * (n_words + 1)))
         return (np.diff(tokens.ends, prepend=0), np.add.reduceat((count[right] > 0).astype(np.int64), starts),
                 np.add.reduceat(base[right], starts), np.add.reduceat(np.log10(chance), starts))
 
-    def _after_pairs(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Probability of the third words after the first two (numbers, -1 if unknown); `lower` is that after the second alone."""
-        at = np.flatnonzero((first >= 0) & (second >= 0))
-        keys = pair_keys(first[at], second[at])
-        shard = pair_shards(keys, self.contexts.shards)
-        places, (start, *uses) = self.contexts.find(keys, "start", *FOLLOWERS, shard=shard)
-        found = places >= 0
-        at, shard, start, uses = at[found], shard[found], start[found], np.array(uses)[:, found]
-        known = np.flatnonzero(third[at] >= 0)
-        times = np.zeros(len(at), np.int64)
-        times[known] = self.triples.find_in_ranges(shard[known], start[known], uses[:3, known].sum(axis=0), third[at[known]], "count")
-        chance = lower.copy()
-        chance[at] = interpolated(times, np.array(self.model.top_discounts) @ uses[:3], uses[3], self.model.top_discounts, lower[at])
+    def _after_pairs(self, places: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probability of words after the pairs at `places` (-1: unseen, -2: start of a text); `lower` is that after one word."""
+        n_words, offset = sum(self.model.words), self.pairs.offset
+        start = pair_shards(pair_keys(np.array([n_words]), np.array([n_words])), self.pairs.shards).astype(np.int64)[0]
+        shard = np.where(places == -2, start, np.searchsorted(offset, places, "right") - 1)
+        # The context of two starts comes after all pairs of its shard.
+        places = np.where(places == -2, offset[start + 1], places)
+        seen = np.flatnonzero(places >= 0)
+        seen = seen[np.argsort(narrow(shard[seen]), kind="stable")]
+        cuts = np.searchsorted(shard[seen], np.arange(self.pairs.shards + 1))
+        chance, top = lower.copy(), self.model.top_discounts
+        for s in np.flatnonzero(np.diff(cuts)):
+            mine = seen[cuts[s] : cuts[s + 1]]
+            at = places[mine] - offset[s]
+            at -= np.searchsorted(self.pairs.values("final", s), at)
+            uses = np.array([self.contexts.numbers(name, s, at) for name in FOLLOWERS])
+            begin = self.contexts.values("block", s)[at // BLOCK] + self.contexts.values("start", s)[at]
+            own = self.triples.values("keys", s)
+            found = search_ranges(own, begin, uses[:3].sum(axis=0), words[mine])
+            times = np.where(own[found] == words[mine], self.triples.numbers("count", s, found), 0)
+            chance[mine] = interpolated(times, np.array(top) @ uses[:3], uses[3], top, lower[mine])
         return chance
 
 
