@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from reachlab.operators import access as A
-from reachlab.operators.coverage import count_covering
+from reachlab.operators.coverage import count_covering, sum_inside, tally
 from reachlab.operators.spatial_join import Grid, divide_cells, polygon_cells
 from reachlab.plans.study import Study
 from tests.conftest import SHAPE, square
@@ -41,3 +41,32 @@ def test_counting_needs_no_row_per_pair(spark, sf_small):
     listed = A.count_reachable(study.apportioned, study.pairs(), study.facilities).select(settings.columns)
     assert settings.exceptAll(listed).isEmpty() and settings.count() == listed.count()
     assert settings.agg(F.sum("institution_count")).first()[0] > 0
+
+
+def test_summary_sums_what_pairs_give(spark, sf_small):
+    study, keys = Study(spark, sf_small), [*A.SCENARIO, "tract", "institution_count"]
+    by_pairs = A.access_summary(study.apportioned, A.scenario_hits(study.pairs(), study.facilities, ["tract", "tract_pct"]), study.domain)
+    rows = [{tuple(r[k] for k in keys): (r.n, round(r.w, 9)) for r in df.collect()} for df in (study.summary, by_pairs)]
+    assert rows[0] == rows[1] and any(k[-1] > 0 for k in rows[0])
+
+
+def test_tally_leaves_few_rows(spark):
+    counted = spark.range(1000).selectExpr("if(id < 900, 'a', null) tract", "if(id = 0, null, 0.5D) part", "array(int(id % 2), 7) counts")
+    rows = {(r.tract, r.slot, r.k): (r.w, r.n) for r in tally(counted, "tract", "part", 2).collect()}
+    assert rows == {("a", 0, 0): (224.5, 450), ("a", 0, 1): (225.0, 450), ("a", 1, 7): (449.5, 900)}
+
+
+def test_points_in_overlapping_polygons_of_a_key_are_summed_once(spark):
+    rnd = random.Random(5)
+    shapes = [(k % 4, random_shape(rnd)) for k in range(12)] + [(0, [[square(0, 0, 90, 90)]]), (0, [[square(10, 10, 50, 50)]])]
+    points = [(1, float(rnd.randint(0, 110)), float(rnd.randint(0, 110))) for _ in range(600)] + [(1, *shape[0][0][0]) for _, shape in shapes] + [(1, None, 5.0)]
+    polygons = spark.createDataFrame(shapes, f"key int, coords {SHAPE}")
+    frame = spark.createDataFrame(points, "n long, ctr_x double, ctr_y double")
+    for boundary in (False, True):
+        want = dict.fromkeys(range(4), 0)
+        for _, x, y in points:
+            for key in want if x is not None else ():
+                places = [py_position(x, y, shape) for k, shape in shapes if k == key]
+                want[key] += any(inside and not on or boundary and on for inside, on in places)
+        got = sum_inside(frame, polygons, ["key"], ["n"], boundary, grid=Grid(0.75, 4))
+        assert {r.key: r.n for r in got.collect()} == want
