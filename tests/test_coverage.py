@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,14 @@ def test_tally_leaves_few_rows(spark):
     assert rows == {("a", 0, 0): (224.5, 450), ("a", 0, 1): (225.0, 450), ("a", 1, 7): (449.5, 900)}
 
 
+def test_tally_moves_points_packed_and_not_place_by_place(spark):
+    counted = spark.range(1000).selectExpr("string(id % 3) tract", "1D part", "transform(sequence(0, 99), i -> int(id % 500)) counts")
+    sums = tally(counted, "tract", "part", 100)
+    moved = re.findall(r"hashpartitioning\((.*?), \d+\)", sums._jdf.queryExecution().executedPlan().toString())
+    assert len(moved) == 1 and re.fullmatch(r"tract#\d+", moved[0])
+    assert sums.agg(F.sum("n")).first()[0] == 100_000
+
+
 def test_points_in_overlapping_polygons_of_a_key_are_summed_once(spark):
     rnd = random.Random(5)
     shapes = [(k % 4, random_shape(rnd)) for k in range(12)] + [(0, [[square(0, 0, 90, 90)]]), (0, [[square(10, 10, 50, 50)]])]
