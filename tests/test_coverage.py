@@ -1,8 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from reachlab.functions.geometry import points_held
 from reachlab.operators import access as A
 from reachlab.operators.coverage import count_covering, sum_inside, tally
 from reachlab.operators.spatial_join import Grid, divide_cells, polygon_cells
@@ -28,6 +31,17 @@ def test_counts_equal_brute_force(spark):
     assert {r.id: r.counts for r in got.collect()} == want
 
 
+def test_many_points_are_tested_against_their_own_edges_at_once():
+    rnd = random.Random(4)
+    rings = [random_shape(rnd)[0][0] for _ in range(2000)]
+    points = [ring[0] if k % 5 == 0 else (ring[0][0] - rnd.randint(0, 9), ring[0][1] + rnd.randint(-4, 4)) for k, ring in enumerate(rings)]
+    edges = [[dict(x1=a, y1=b, x2=c, y2=d) for (a, b), (c, d) in zip(ring, [*ring[1:], ring[0]])] for ring in rings]
+    kind = pa.list_(pa.struct([(c, pa.float64()) for c in ("x1", "y1", "x2", "y2")]))
+    inside, on = points_held(*np.array([*points, (1.0, 1.0)], float).T, pa.array([*edges, None], kind))
+    assert [*zip(inside & ~on, on)] == [*(py_position(x, y, [[ring]]) for (x, y), ring in zip(points, rings)), (False, False)]
+    assert {(False, True), (True, False), (False, False)} <= {*zip(inside & ~on, on)}
+
+
 def test_divided_cells_grow_with_the_outline(spark):
     polygons = spark.createDataFrame([(1, [[square(0, 0, 64, 64)]])], f"pid long, coords {SHAPE}")
     rows = {n: divide_cells(polygon_cells(polygons, ["pid"], Grid(64 / 4 ** n, n)), ["pid"], Grid(64 / 4 ** n, n)).count() for n in (3, 4)}
