@@ -5,6 +5,7 @@ from reachlab.operators import parcels as P
 from reachlab.operators import reports as R
 from reachlab.operators.access import access_summary, scenario_domain, tag_scenarios
 from reachlab.operators.spatial_join import Grid
+from reachlab.plans.study import Study
 from reachlab.sources.config import read_sources
 from tests.conftest import SHAPE, square
 
@@ -154,3 +155,14 @@ def test_every_scenario_gets_a_file(spark):
     assert got == {"econ_all_all_walk_30": 1, "econ_x_main_walk_30": 0}
     with open(os.path.join(root.replace("file:", ""), "econ_x_main_walk_30.tsv")) as f:
         assert f.read().rstrip("\n") == "institution_count\tpovertylevel_50percent"
+
+
+def test_study_places_parcels_without_moving_their_coordinates(spark, sf_small):
+    study = Study(spark, sf_small)
+    located, audit = study.located_and_audit
+    assert "coords" not in located.columns and "set_aside" not in located.columns
+    kept, audit_before = study.cleaned_and_audit
+    assert sorted(audit.collect()) == sorted(audit_before.collect())
+    for got, want in zip(study.apportion, P.apportion_parcels(kept, study.tract_polygons)):
+        rows = [sorted(repr([round(v, 12) if isinstance(v, float) else v for v in r]) for r in df.select(got.columns).collect()) for df in (got, want)]
+        assert rows[0] == rows[1] and rows[0]
